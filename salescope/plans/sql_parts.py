@@ -47,3 +47,28 @@ profile AS (SELECT customer, recency::BIGINT AS recency_days, n::BIGINT AS frequ
   recency::DOUBLE / (max(recency) OVER ())::DOUBLE * 100.0 AS churn_risk_score FROM r)"""
 
 
+
+
+def cross_sell_sql(ledger: str, n: int = 50) -> str:
+    """WITH-clauses from a ledger to top, basket, cooc, bp (best partners), targets, opp."""
+    return f"""WITH ledger AS ({ledger}),
+top AS (SELECT (row_number() OVER (ORDER BY line_count DESC, product))::INTEGER AS rank, product, line_count FROM
+        (SELECT product, count(*)::BIGINT AS line_count FROM ledger WHERE product IS NOT NULL GROUP BY product)
+        ORDER BY line_count DESC, product LIMIT {n}),
+basket AS (SELECT DISTINCT customer, product FROM ledger
+           WHERE customer IS NOT NULL AND product IN (SELECT product FROM top)),
+prods AS (SELECT DISTINCT product FROM basket),
+pairs AS (SELECT x.product AS product_a, y.product AS product_b, count(*) AS n
+          FROM basket x JOIN basket y USING (customer) GROUP BY 1, 2),
+cooc AS (SELECT pa.product AS product_a, pb.product AS product_b, COALESCE(pairs.n, 0)::BIGINT AS shared_customers
+         FROM prods pa CROSS JOIN prods pb
+         LEFT JOIN pairs ON pairs.product_a = pa.product AND pairs.product_b = pb.product),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY product_a ORDER BY shared_customers DESC, product_b) AS k
+           FROM cooc WHERE product_a <> product_b),
+bp AS (SELECT r.product_a AS product, r.product_b AS partner, r.shared_customers, d.shared_customers AS buyers
+       FROM ranked r JOIN cooc d ON d.product_a = r.product_a AND d.product_b = r.product_a WHERE r.k = 1),
+targets AS (SELECT bp.product, bp.partner, b.customer FROM bp JOIN basket b ON b.product = bp.product
+            WHERE NOT EXISTS (SELECT 1 FROM basket c WHERE c.customer = b.customer AND c.product = bp.partner)),
+opp AS (SELECT product AS customer_bought, any_value(partner) AS likely_needs, count(*)::BIGINT AS missed_opportunities,
+        array_to_string(list_slice(list(customer ORDER BY customer), 1, 3), ', ') AS target_customers
+        FROM targets GROUP BY product)"""
