@@ -72,3 +72,24 @@ targets AS (SELECT bp.product, bp.partner, b.customer FROM bp JOIN basket b ON b
 opp AS (SELECT product AS customer_bought, any_value(partner) AS likely_needs, count(*)::BIGINT AS missed_opportunities,
         array_to_string(list_slice(list(customer ORDER BY customer), 1, 3), ', ') AS target_customers
         FROM targets GROUP BY product)"""
+
+
+def monthly_sql(ledger: str, keys: tuple[str, ...] = ()) -> str:
+    """Gap-filled monthly revenue per key of a ledger, as a full statement."""
+    k = "".join(f"{c}, " for c in keys)
+    notnull = " AND ".join(["ts IS NOT NULL"] + [f"{c} IS NOT NULL" for c in keys])
+    join = " AND ".join(["s.month = g.month"] + [f"s.{c} = g.{c}" for c in keys])
+    gk = "".join(f"g.{c}, " for c in keys)
+    group = f"GROUP BY {k.rstrip(', ')}" if keys else ""
+    return f"""WITH ledger AS ({ledger}),
+s AS (SELECT {k}date_trunc('month', ts)::DATE AS month, sum(amount) AS rev FROM ledger WHERE {notnull} GROUP BY ALL),
+span AS (SELECT {k}min(month) AS lo, max(month) AS hi FROM s {group}),
+g AS (SELECT {k}unnest(generate_series(lo, hi, INTERVAL 1 MONTH))::DATE AS month FROM span)
+SELECT {gk}last_day(g.month) AS month_end, COALESCE(s.rev, 0)::DOUBLE AS revenue FROM g LEFT JOIN s ON {join}"""
+
+
+def seasonal_sql(ledger: str, keys: tuple[str, ...] = ()) -> str:
+    k = "".join(f"{c}, " for c in keys)
+    notnull = " AND ".join(["TRUE"] + [f"{c} IS NOT NULL" for c in keys])
+    return f"""SELECT {k}month(ts)::INTEGER AS month_num, monthname(min(ts)) AS month_name,
+  sum(amount)::DOUBLE / count(*) AS avg_amount FROM ({ledger}) WHERE {notnull} GROUP BY ALL"""
