@@ -13,8 +13,13 @@ def nm(c: str) -> str:
     return f"CASE WHEN {c} IN {_TOKENS} THEN NULL ELSE {c} END"
 
 
+def read_amount_sql(c: str) -> str:
+    """The decimal a text cell reads as, or NULL."""
+    return f"TRY_CAST(trim({nm(c)}) AS DECIMAL(28,6))"
+
+
 def amount_sql(c: str) -> str:
-    return f"COALESCE(TRY_CAST(trim({nm(c)}) AS DECIMAL(28,6)), 0::DECIMAL(28,6))"
+    return f"COALESCE({read_amount_sql(c)}, 0::DECIMAL(28,6))"
 
 
 _DATE = nm("Invoice_Date")
