@@ -157,3 +157,52 @@ def report_display_text(profile: DataFrame) -> DataFrame:
         F.concat(days, F.lit(" days")).alias("recency_long"),
         F.concat(F.col("churn_risk_score").cast("long").cast("string"), F.lit("%")).alias("risk_pct"),
     )
+
+
+def monthly_at_risk_history(ledger: DataFrame, threshold: float = RISK_THRESHOLD) -> DataFrame:
+    """For each calendar month from the first to the last sale: the profile as it stood at
+    the month's end (rows before the next month, snapshot = their latest ts plus a day),
+    with its customer count, at-risk count and the exact spend of the at-risk customers.
+
+    Each customer's state is carried month by month from their first month with a running
+    window per customer (one row per customer and month), so the whole history costs one
+    pass instead of one profile per month. Per-month scalars (latest sale, stalest
+    customer) form a table bounded by the number of months and are broadcast.
+    """
+    month = F.trunc(F.col("ts").cast("date"), "month")
+    per_cm = ledger.where(F.col("customer").isNotNull()).groupBy("customer", month.alias("month")).agg(
+        F.max("ts").alias("last_in_month"), F.sum("amount").alias("spent")
+    )
+    by_month = ledger.groupBy(month.alias("month")).agg(F.max("ts").alias("latest_in_month"))
+    span = by_month.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
+    hi = span.select("hi").scalar()
+    months = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    upto = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    latest = months.join(by_month, "month", "left").select(
+        "month", (F.max("latest_in_month").over(upto) + F.expr("INTERVAL 1 DAY")).alias("snapshot")
+    )
+    firsts = per_cm.groupBy("customer").agg(F.min("month").alias("first"))
+    grid = firsts.select("customer", F.explode(F.sequence("first", hi, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    running = Window.partitionBy("customer").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    state = grid.join(per_cm, ["customer", "month"], "left").select(
+        "customer", "month",
+        F.max("last_in_month").over(running).alias("last_ts"),
+        F.sum("spent").over(running).alias("ltv_exact"),
+    )
+    stalest = state.groupBy("month").agg(F.min("last_ts").alias("stalest"))
+    scalars = latest.join(stalest, "month", "left").select(
+        "month", "snapshot", F.timestamp_diff("DAY", F.col("stalest"), F.col("snapshot")).alias("max_recency")
+    )
+    recency = F.timestamp_diff("DAY", F.col("last_ts"), F.col("snapshot"))
+    risky = recency.cast("double") / F.col("max_recency").cast("double") * F.lit(100.0) > F.lit(threshold)
+    counts = state.join(F.broadcast(scalars), "month").groupBy("month").agg(
+        F.count(F.lit(1)).alias("customer_count"),
+        F.count_if(risky).alias("high_risk_count"),
+        F.sum(F.when(risky, F.col("ltv_exact"))).alias("at_risk_exact"),
+    )
+    return months.join(counts, "month", "left").select(
+        F.last_day("month").alias("month_end"),
+        F.coalesce(F.col("customer_count"), F.lit(0)).cast("long").alias("customer_count"),
+        F.coalesce(F.col("high_risk_count"), F.lit(0)).cast("long").alias("high_risk_count"),
+        F.coalesce(F.col("at_risk_exact"), F.lit(0)).cast("double").alias("revenue_at_risk"),
+    )
