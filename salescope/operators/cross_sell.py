@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salescope.sources.storage import materialize
+
 TOP_N = 50
 SAMPLE_SIZE = 3
 
@@ -165,14 +167,22 @@ def purchase_crosstab(ledger: DataFrame, top: DataFrame) -> DataFrame:
 
 
 class CrossSell:
-    """The cross-sell steps over one ledger, sharing the top list and the masks."""
+    """The cross-sell steps over one ledger. The top list, the customer masks and the best
+    partners are each read by several later steps, so each is computed once and stored
+    (lineage cut) when first needed; the first two are small per product or per
+    customer, the last is bounded by the number of top products."""
 
-    def __init__(self, ledger: DataFrame, n: int = TOP_N, line_counts: DataFrame | None = None, masks_from: DataFrame | None = None):
+    def __init__(self, ledger: DataFrame, n: int = TOP_N, line_counts: DataFrame | None = None,
+                 masks_from: DataFrame | None = None, store: bool = True):
         self.n = n
-        self.ledger = ledger
+        self.store = store
         counts = line_counts if line_counts is not None else product_line_counts(ledger)
-        self.top = top_products(counts, n)
-        self.masks = customer_masks(masks_from if masks_from is not None else ledger, self.top, n)
+        self.top = self._keep(top_products(counts, n), "cross_sell_top")
+        self.masks = self._keep(customer_masks(masks_from if masks_from is not None else ledger, self.top, n), "cross_sell_masks")
+        self._partners: DataFrame | None = None
+
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        return materialize(df, name) if self.store else df
 
     def basket(self) -> DataFrame:
         return customer_basket(self.masks, self.top, self.n)
@@ -181,11 +191,12 @@ class CrossSell:
         return product_cooccurrence(self.masks, self.top, self.n)
 
     def partners(self) -> DataFrame:
-        return best_partner(self.cooccurrence())
+        if self._partners is None:
+            self._partners = self._keep(best_partner(self.cooccurrence()), "cross_sell_partners")
+        return self._partners
 
     def targets(self) -> DataFrame:
         return cross_sell_targets(self.masks, self.partners(), self.n)
 
     def opportunities(self) -> DataFrame:
-        partners = self.partners()
-        return cross_sell_opportunities(partners, cross_sell_targets(self.masks, partners, self.n))
+        return cross_sell_opportunities(self.partners(), self.targets())

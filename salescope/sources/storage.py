@@ -24,3 +24,15 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder path for one run of a job, under the shared root."""
     return f"{shared_root(spark)}/salescope/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Compute ``df`` once and return a DataFrame that reads the stored result, cutting its
+    lineage: ``checkpoint()`` into the session's checkpoint folder, or, without one, a
+    Parquet table under the shared root. Used for intermediates read several times."""
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = new_run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -25,7 +25,7 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="salescope-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="salescope-tests-"))
     yield session
     session.stop()
 
