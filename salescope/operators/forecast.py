@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark import cloudpickle
 
+from salescope.sources.storage import materialize
+
 # The per-series fit runs in Python workers; ship this module's functions with the task so
 # that executors need only NumPy and pandas, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -79,13 +81,23 @@ def boosted_forecast(
     y: Sequence[float], rounds: int = ROUNDS, learning_rate: float = LEARNING_RATE,
     max_leaves: int = MAX_LEAVES, min_leaf: int = MIN_LEAF,
 ) -> float:
-    """Prediction at index len(y) of the boosted model fitted to y at indices 0..n-1."""
+    """Prediction at index len(y) of the boosted model fitted to y at indices 0..n-1.
+
+    A round whose tree has a single leaf shifts every prediction by the same amount, and a
+    uniform shift of the residuals leaves every split gain unchanged, so all later rounds
+    are single leaves too; their sum is added in closed form instead of looping.
+    """
     y = np.asarray(y, dtype="float64")
     pred = np.full(len(y), y.mean())
     at_next = float(y.mean())
-    for _ in range(rounds):
+    for done in range(rounds):
         residual = y - pred
-        for start, end in _fit_tree(residual, max_leaves, min_leaf):
+        leaves = _fit_tree(residual, max_leaves, min_leaf)
+        if len(leaves) == 1:
+            m = float(residual.mean())
+            remaining = rounds - done
+            return at_next + m * (1.0 - (1.0 - learning_rate) ** remaining)
+        for start, end in leaves:
             value = residual[start:end].mean()
             pred[start:end] += learning_rate * value
             if end == len(y):
@@ -93,14 +105,128 @@ def boosted_forecast(
     return at_next
 
 
-def revenue_forecast(monthly: DataFrame, keys: Sequence[str] = (), min_months: int = MIN_MONTHS, min_leaf: int = MIN_LEAF) -> DataFrame:
+def boosted_forecasts(
+    y: np.ndarray, rounds: int = ROUNDS, learning_rate: float = LEARNING_RATE,
+    max_leaves: int = MAX_LEAVES, min_leaf: int = MIN_LEAF,
+) -> np.ndarray:
+    """:func:`boosted_forecast` for many series of one length at once (rows of ``y``).
+
+    With one ordered feature a tree's leaves are runs of consecutive indices. While the
+    leaf cap cannot bind (fewer than ``max_leaves * min_leaf`` points) the grown tree does
+    not depend on the order of splits: every run is split at its best point until no split
+    lowers the error. So each round splits all runs of all series together, level by
+    level, with the same prefix-sum arithmetic as the single-series fit.
+    """
+    y = np.asarray(y, dtype="float64")
+    s, n = y.shape
+    if s == 0:
+        return np.zeros(0)
+    if n >= max_leaves * min_leaf:
+        return np.array([boosted_forecast(row, rounds, learning_rate, max_leaves, min_leaf) for row in y])
+    rows = np.arange(s)[:, None]
+    idx = np.arange(n)[None, :]
+    mean = y.mean(axis=1)
+    pred = np.repeat(mean[:, None], n, axis=1)
+    at_next = mean.copy()
+    for _ in range(rounds):
+        residual = y - pred
+        prefix = np.concatenate([np.zeros((s, 1)), np.cumsum(residual, axis=1)], axis=1)
+        start = np.zeros((s, n), dtype=np.int64)
+        end = np.full((s, n), n - 1, dtype=np.int64)
+        while True:
+            left_n = idx - start + 1
+            right_n = end - idx
+            ok = (left_n >= min_leaf) & (right_n >= min_leaf)
+            if not ok.any():
+                break
+            base = prefix[rows, start]
+            total = prefix[rows, end + 1] - base
+            left = prefix[:, 1:] - base
+            right = total - left
+            with np.errstate(divide="ignore", invalid="ignore"):
+                gain = left**2 / left_n + right**2 / right_n - total**2 / (end - start + 1)
+            gain = np.where(ok, gain, -np.inf).ravel()
+            key = (rows * n + start).ravel()
+            run_starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+            run_len = np.diff(np.append(run_starts, key.size))
+            best = np.maximum.reduceat(gain, run_starts)
+            flat = np.arange(key.size)
+            first = np.minimum.reduceat(np.where(gain == np.repeat(best, run_len), flat, key.size), run_starts)
+            split = best > 0.0
+            if not split.any():
+                break
+            cut = np.repeat(np.where(split, first - (first // n) * n, -1), run_len).reshape(s, n)
+            active = cut >= 0
+            end = np.where(active & (idx <= cut), cut, end)
+            start = np.where(active & (idx > cut), cut + 1, start)
+        value = (prefix[rows, end + 1] - prefix[rows, start]) / (end - start + 1)
+        pred += learning_rate * value
+        at_next += learning_rate * value[:, -1]
+    return at_next
+
+
+def _fit_sorted(rows: pd.DataFrame, keys: list[str], min_leaf: int) -> pd.DataFrame:
+    """Forecasts of the complete series in ``rows`` (sorted by keys, then month)."""
+    if rows.empty:
+        return pd.DataFrame({**{k: rows[k] for k in keys}, "forecast": pd.Series(dtype="float64")})
+    change = np.zeros(len(rows), dtype=bool)
+    change[0] = True
+    for k in keys:
+        v = rows[k].to_numpy()
+        change[1:] |= v[1:] != v[:-1]
+    starts = np.flatnonzero(change)
+    lengths = np.diff(np.append(starts, len(rows)))
+    values = rows["revenue"].to_numpy(dtype="float64")
+    forecast = np.empty(len(starts))
+    for n in np.unique(lengths):
+        pick = np.flatnonzero(lengths == n)
+        forecast[pick] = boosted_forecasts(values[starts[pick][:, None] + np.arange(n)[None, :]], min_leaf=min_leaf)
+    out = rows.iloc[starts][keys].reset_index(drop=True)
+    out["forecast"] = forecast
+    return out
+
+
+def _fit_partition(batches, keys: list[str], min_leaf: int):
+    """Fit every series of one partition. Rows arrive sorted by key and month in Arrow
+    batches; the last series of a batch may continue in the next, so it is carried over."""
+    carry = None
+    for batch in batches:
+        if carry is not None:
+            batch = pd.concat([carry, batch], ignore_index=True)
+        if batch.empty:
+            continue
+        last = batch.iloc[-1]
+        tail_mask = np.ones(len(batch), dtype=bool)
+        for k in keys:
+            tail_mask &= (batch[k] == last[k]).to_numpy()
+        tail_start = len(batch) - int(np.argmin(tail_mask[::-1])) if not tail_mask.all() else 0
+        carry = batch.iloc[tail_start:]
+        done = batch.iloc[:tail_start]
+        if not done.empty:
+            yield _fit_sorted(done, keys, min_leaf)
+    if carry is not None and not carry.empty:
+        yield _fit_sorted(carry.reset_index(drop=True), keys, min_leaf)
+
+
+def revenue_forecast(monthly: DataFrame, keys: Sequence[str] = (), min_months: int = MIN_MONTHS, min_leaf: int = MIN_LEAF,
+                     store: bool = True) -> DataFrame:
     """Per series (``keys``; none for one overall series) of gap-filled monthly revenue
     (``month_end``, ``revenue``): n_months, forecast_month (the month after the last)
-    and the forecast, null under ``min_months`` months."""
+    and the forecast, null under ``min_months`` months.
+
+    Series too short for any split get the mean in SQL. Longer series are hash-partitioned
+    by key over an explicit number of partitions (fitting is CPU-bound on small data, and
+    adaptive execution would merge small partitions into a few tasks), sorted, and fitted
+    with NumPy in ``mapInPandas``, all series of one length in a partition together. The
+    monthly series are read twice (lengths, then values), so by default they are stored
+    once first; they are one row per series and month.
+    """
     keys = list(keys)
     if not keys:
-        one = revenue_forecast(monthly.withColumn("_series", F.lit(0)), ["_series"], min_months, min_leaf)
+        one = revenue_forecast(monthly.withColumn("_series", F.lit(0)), ["_series"], min_months, min_leaf, store)
         return one.drop("_series")
+    if store:
+        monthly = materialize(monthly.select(*keys, "month_end", "revenue"), "monthly_series")
     stats = monthly.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_months"),
         F.max("month_end").alias("last_month"),
@@ -112,16 +238,16 @@ def revenue_forecast(monthly: DataFrame, keys: Sequence[str] = (), min_months: i
         F.when(F.col("n_months") >= min_months, F.col("mean_revenue")).alias("forecast"),
     )
     long_keys = stats.where(F.col("n_months") >= 2 * min_leaf).select(*keys, "n_months", next_month)
-    long_series = monthly.join(long_keys.select(*keys), keys, "left_semi").select(*keys, "month_end", "revenue")
+    spark = monthly.sparkSession
+    spread = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    long_series = (
+        monthly.join(long_keys.select(*keys), keys, "left_semi")
+        .select(*keys, "month_end", "revenue")
+        .repartition(spread, *keys)
+        .sortWithinPartitions(*keys, "month_end")
+    )
     key_fields = [f for f in long_series.schema.fields if f.name in keys]
     out_schema = T.StructType(key_fields + [T.StructField("forecast", T.DoubleType())])
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("month_end")
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row["forecast"] = boosted_forecast(pdf["revenue"].to_numpy(), min_leaf=min_leaf)
-        return pd.DataFrame([row])
-
-    fitted = long_series.groupBy(*keys).applyInPandas(fit, out_schema)
+    fitted = long_series.mapInPandas(lambda it: _fit_partition(it, keys, min_leaf), out_schema)
     long = long_keys.join(fitted, keys).select(*keys, "n_months", "forecast_month", "forecast")
     return short.unionByName(long)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions.display import DASHBOARD_FLAGS, outreach_message, risk_flag, whole_with_separators
 from salescope.operators.ranking import with_rank
+from salescope.sources.storage import materialize
 
 RISK_THRESHOLD = 70.0
 URGENT_THRESHOLD = 80.0
@@ -65,16 +66,22 @@ def score_totals(totals: DataFrame) -> DataFrame:
     )
 
 
-def customer_profile(ledger: DataFrame) -> DataFrame:
-    """Profile with the exact spend column kept (see :func:`score_totals`)."""
-    return score_totals(customer_totals(ledger))
+def customer_profile(ledger: DataFrame, store: bool = True) -> DataFrame:
+    """Profile with the exact spend column kept (see :func:`score_totals`).
+
+    The per-customer totals are read twice (for the global snapshot and per customer), so
+    by default they are computed once and stored: one pass over the ledger instead of two,
+    and the stored table is one row per customer.
+    """
+    totals = customer_totals(ledger)
+    return score_totals(materialize(totals, "customer_totals") if store else totals)
 
 
-def customer_rfm(ledger: DataFrame) -> DataFrame:
+def customer_rfm(ledger: DataFrame, store: bool = True) -> DataFrame:
     """Per customer: whole 24-hour periods since the last sale up to the snapshot (at
     least 1), row count, lifetime spend, mean line amount and the churn risk score, which
     is the recency as a percentage of the largest recency."""
-    return customer_profile(ledger).select(*PROFILE_COLUMNS)
+    return customer_profile(ledger, store).select(*PROFILE_COLUMNS)
 
 
 def at_risk(profile: DataFrame, threshold: float = RISK_THRESHOLD) -> DataFrame:
@@ -170,10 +177,14 @@ def monthly_at_risk_history(ledger: DataFrame, threshold: float = RISK_THRESHOLD
     customer) form a table bounded by the number of months and are broadcast.
     """
     month = F.trunc(F.col("ts").cast("date"), "month")
-    per_cm = ledger.where(F.col("customer").isNotNull()).groupBy("customer", month.alias("month")).agg(
-        F.max("ts").alias("last_in_month"), F.sum("amount").alias("spent")
-    )
-    by_month = ledger.groupBy(month.alias("month")).agg(F.max("ts").alias("latest_in_month"))
+    # One pass over the ledger: per customer and month (the customerless rows as one more
+    # group, for the latest sale of each month), stored because every later step reads it.
+    per_all = materialize(
+        ledger.groupBy("customer", month.alias("month")).agg(F.max("ts").alias("last_in_month"), F.sum("amount").alias("spent")),
+        "customer_months",
+    )
+    per_cm = per_all.where(F.col("customer").isNotNull())
+    by_month = per_all.groupBy("month").agg(F.max("last_in_month").alias("latest_in_month"))
     span = by_month.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
     hi = span.select("hi").scalar()
     months = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
