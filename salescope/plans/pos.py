@@ -13,7 +13,7 @@ from salescope.operators import retention as R
 from salescope.operators.ledger import clean_ledger, quarantine_bad_times
 from salescope.plans import jobs as J
 from salescope.plans.ledgers import POS_KEEP, pos_ledger
-from salescope.plans.sql_parts import amount_sql, cross_sell_sql, monthly_sql, nm, profile_sql, seasonal_sql
+from salescope.plans.sql_parts import amount_sql, audit_sql, cross_sell_sql, monthly_sql, nm, profile_sql, seasonal_sql
 from salescope.sources.roles import bind_roles
 from salescope.sources.storage import new_run_folder
 from salescope.sources.tables import read_table
@@ -58,6 +58,17 @@ def pos_projections(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.projections(spark, _pos_written(spark, data_dir, out), out)
 
 
+def pos_outreach_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A win-back message per till customer naming the last item bought."""
+    ledger = pos_ledger(spark, data_dir)
+    return R.outreach_messages(R.customer_rfm(ledger), ledger)
+
+
+def store_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean till line amount per store and month of the year."""
+    return P.seasonality(pos_ledger(spark, data_dir), ["Store"])
+
+
 def store_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-filled monthly till revenue of every store."""
     return P.monthly_revenue(pos_ledger(spark, data_dir), ["Store"])
@@ -97,3 +108,15 @@ SELECT (row_number() OVER (ORDER BY missed_opportunities DESC, customer_bought))
 STORE_MONTHLY_REVENUE_SQL = monthly_sql(POS_LEDGER_SQL, ("Store",))
 
 POS_SEASONALITY_SQL = seasonal_sql(POS_LEDGER_SQL)
+
+POS_RETENTION_AUDIT_SQL = audit_sql(profile_sql(POS_LEDGER_SQL))
+
+POS_OUTREACH_MESSAGES_SQL = profile_sql(POS_LEDGER_SQL) + """,
+items AS (SELECT customer, arg_max(product, (ts, product)) AS last_item FROM ledger
+          WHERE customer IS NOT NULL AND product IS NOT NULL GROUP BY customer)
+SELECT p.customer, p.churn_risk_score, i.last_item,
+  'Hi ' || p.customer || ', it''s been a while! We wanted to ' ||
+  CASE WHEN p.churn_risk_score > 80 THEN 'restock' ELSE 'check on' END || ' your ' || i.last_item || '. Can we help?' AS message
+FROM profile p LEFT JOIN items i USING (customer)"""
+
+STORE_SEASONALITY_SQL = seasonal_sql(POS_LEDGER_SQL, ("Store",))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salescope.operators.ledger import clean_ledger
 from salescope.plans import jobs as J
 from salescope.plans.ledgers import INVOICE_KEEP
-from salescope.plans.sql_parts import CLEAN_INVOICE_LEDGER_SQL, cross_sell_sql
+from salescope.plans.sql_parts import CLEAN_INVOICE_LEDGER_SQL, audit_sql, cross_sell_sql, invoice_ledger_sql, profile_sql
 from salescope.sources.roles import bind_roles
 from salescope.sources.storage import new_run_folder
 from salescope.sources.tables import read_table
@@ -51,3 +51,5 @@ def growth_summary(spark: SparkSession, data_dir: str, **roles) -> DataFrame:
 CROSS_SELL_JOB_SQL = cross_sell_sql(CLEAN_INVOICE_LEDGER_SQL) + """
 SELECT (row_number() OVER (ORDER BY missed_opportunities DESC, customer_bought))::INTEGER AS rank,
   customer_bought, likely_needs, missed_opportunities, target_customers FROM opp"""
+
+RETENTION_AUDIT_JOB_SQL = audit_sql(profile_sql(invoice_ledger_sql()))

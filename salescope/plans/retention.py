@@ -109,3 +109,9 @@ SELECT p.customer, p.churn_risk_score, i.last_item,
   'Hi ' || p.customer || ', it''s been a while! We wanted to ' ||
   CASE WHEN p.churn_risk_score > 80 THEN 'restock' ELSE 'check on' END || ' your ' || i.last_item || '. Can we help?' AS message
 FROM profile p LEFT JOIN items i USING (customer)"""
+
+REPORT_DISPLAY_TEXT_SQL = PROFILE_WITH + """,
+t AS (SELECT customer, recency_days, churn_risk_score,
+  CASE WHEN round_even(total_ltv, 0) < 0 THEN '-' ELSE '' END || format('{:,}', abs(round_even(total_ltv, 0))::BIGINT) AS v FROM profile)
+SELECT customer, 'INR ' || v AS ltv_inr, '₹' || v AS ltv_rupee, v AS ltv_plain, recency_days::VARCHAR || 'd' AS recency_short,
+  recency_days::VARCHAR || ' days' AS recency_long, trunc(churn_risk_score)::BIGINT::VARCHAR || '%' AS risk_pct FROM t"""

@@ -98,3 +98,19 @@ def seasonal_sql(ledger: str, keys: tuple[str, ...] = ()) -> str:
     notnull = " AND ".join(["TRUE"] + [f"{c} IS NOT NULL" for c in keys])
     return f"""SELECT {k}month(ts)::INTEGER AS month_num, monthname(min(ts)) AS month_name,
   sum(amount)::DOUBLE / count(*) AS avg_amount FROM ({ledger}) WHERE {notnull} GROUP BY ALL"""
+
+
+def audit_sql(profile_with: str) -> str:
+    """The three sections of the retention audit from a WITH clause defining ``profile``."""
+    return profile_with + """
+SELECT 'summary' AS section, NULL::INTEGER AS rank, NULL AS customer, NULL::DOUBLE AS total_ltv, NULL::BIGINT AS recency_days,
+  NULL::DOUBLE AS churn_risk_score, NULL AS status, count(*)::BIGINT AS customer_count, COALESCE(sum(ltv), 0)::DOUBLE AS total_revenue,
+  count(*) FILTER (WHERE churn_risk_score > 70)::BIGINT AS high_risk_count,
+  COALESCE(sum(ltv) FILTER (WHERE churn_risk_score > 70), 0)::DOUBLE AS revenue_at_risk FROM profile
+UNION ALL
+SELECT * FROM (SELECT 'priority', (row_number() OVER (ORDER BY total_ltv DESC, recency_days DESC, customer))::INTEGER, customer, total_ltv,
+  recency_days, NULL::DOUBLE, CASE WHEN churn_risk_score > 70 THEN '!!! FLAG !!!' ELSE 'Stable' END, NULL::BIGINT, NULL::DOUBLE, NULL::BIGINT, NULL::DOUBLE
+  FROM profile ORDER BY total_ltv DESC, recency_days DESC, customer LIMIT 10)
+UNION ALL
+SELECT 'recovery', (row_number() OVER (ORDER BY total_ltv DESC, customer))::INTEGER, customer, total_ltv, recency_days, churn_risk_score,
+  NULL, NULL::BIGINT, NULL::DOUBLE, NULL::BIGINT, NULL::DOUBLE FROM profile WHERE churn_risk_score > 70"""

@@ -103,3 +103,12 @@ SELECT last_day(months.m) AS month_end, count(sc.customer)::BIGINT AS customer_c
   count(sc.customer) FILTER (WHERE score > 70)::BIGINT AS high_risk_count,
   COALESCE(sum(ltv) FILTER (WHERE score > 70), 0)::DOUBLE AS revenue_at_risk
 FROM months LEFT JOIN sc USING (m) GROUP BY months.m"""
+
+DETECT_COLUMN_ROLES_SQL = """WITH cols AS (SELECT table_name, column_name, column_index FROM duckdb_columns()
+  WHERE table_name IN ('invoice_uploads', 'upload_log', 'sku_catalog', 'order_lines', 'pos_receipts')),
+roles AS (SELECT * FROM (VALUES ('date', ['Date', 'Time']), ('customer', ['Customer', 'Name']),
+  ('amount', ['Total', 'Amount', 'Price', 'Value']), ('product', ['Product', 'Item', 'Description', 'SKU'])) r(role, words)),
+m AS (SELECT table_name, role, arg_min(column_name, column_index) AS column_name FROM cols, roles
+  WHERE list_bool_or(list_transform(words, lambda w: contains(column_name, w))) GROUP BY ALL),
+u AS (SELECT table_name, count(*) FILTER (WHERE role IN ('date', 'customer', 'amount')) = 3 AS usable FROM m GROUP BY ALL)
+SELECT table_name, role, column_name, usable FROM m JOIN u USING (table_name)"""
