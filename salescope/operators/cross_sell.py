@@ -31,6 +31,11 @@ def product_line_counts(ledger: DataFrame) -> DataFrame:
     return ledger.where(F.col("product").isNotNull()).groupBy("product").agg(F.count(F.lit(1)).alias("line_count"))
 
 
+def pair_line_counts(ledger: DataFrame) -> DataFrame:
+    """Sales lines per (customer, product) with a product; customer may be null."""
+    return ledger.where(F.col("product").isNotNull()).groupBy("customer", "product").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def top_products(line_counts: DataFrame, n: int = TOP_N) -> DataFrame:
     """The n products with most lines (ties to the smaller product text), ranked from 1."""
     order = [F.desc("line_count"), F.asc("product")]
@@ -176,6 +181,12 @@ class CrossSell:
                  masks_from: DataFrame | None = None, store: bool = True):
         self.n = n
         self.store = store
+        if line_counts is None and masks_from is None:
+            # One pass over the ledger: line counts per (customer, product), the
+            # customerless lines as one more group; both the product ranking and the
+            # baskets are derived from this table, which is no larger than the ledger.
+            masks_from = self._keep(pair_line_counts(ledger), "cross_sell_pairs")
+            line_counts = masks_from.groupBy("product").agg(F.sum("lines").alias("line_count"))
         counts = line_counts if line_counts is not None else product_line_counts(ledger)
         self.top = self._keep(top_products(counts, n), "cross_sell_top")
         self.masks = self._keep(customer_masks(masks_from if masks_from is not None else ledger, self.top, n), "cross_sell_masks")

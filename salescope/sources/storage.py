@@ -28,11 +28,10 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 
 def materialize(df, name: str):
     """Compute ``df`` once and return a DataFrame that reads the stored result, cutting its
-    lineage: ``checkpoint()`` into the session's checkpoint folder, or, without one, a
-    Parquet table under the shared root. Used for intermediates read several times."""
+    lineage. The result is written as a Parquet table under the shared root (the
+    checkpoint folder): one job, and the table carries size statistics the optimizer
+    uses. Used for intermediates read several times."""
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
     path = new_run_folder(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)

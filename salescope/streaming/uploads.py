@@ -128,7 +128,7 @@ def live_cross_sell(stream: DataFrame, out_dir: str, checkpoint: str, until_done
     state is the line count of each distinct (customer, product) pair, from which each
     batch re-derives the top products, baskets and opportunities."""
     ledger = invoice_ledger_from(stream, keep=())
-    pairs = ledger.where(F.col("product").isNotNull()).groupBy("customer", "product").agg(F.count(F.lit(1)).alias("lines"))
+    pairs = X.pair_line_counts(ledger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy("product").agg(F.sum("lines").alias("line_count"))
