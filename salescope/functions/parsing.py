@@ -56,13 +56,31 @@ def _ts(text: Column, fmt: str) -> Column:
     return F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
 
 
+def _digit(t: Column, pos: int) -> Column:
+    ch = F.substring(t, pos, 1)
+    return (ch >= F.lit("0")) & (ch <= F.lit("9"))
+
+
+def _iso_shape(t: Column, with_time: bool) -> Column:
+    """Fixed-width ``yyyy-MM-dd`` (or ``yyyy-MM-dd HH:mm:ss``) shape: separators in place
+    and digits at both ends. For text of this shape Spark's built-in cast accepts exactly
+    the real dates (and times) that the pattern parser accepts, at a fraction of its cost."""
+    shape = (F.substring(t, 5, 1) == "-") & (F.substring(t, 8, 1) == "-") & _digit(t, 1)
+    if with_time:
+        return (F.length(t) == 19) & shape & (F.substring(t, 11, 1) == " ") & (F.substring(t, 14, 1) == ":") \
+            & (F.substring(t, 17, 1) == ":") & _digit(t, 19)
+    return (F.length(t) == 10) & shape & _digit(t, 10)
+
+
 def parse_invoice_date(c: Column | str) -> Column:
     """Invoice dates: ``yyyy-MM-dd`` with optional `` HH:mm:ss``, else ``M/d/yyyy``
     with optional `` H:mm`` or `` H:mm:ss``. Anything else, including impossible dates
     such as 2025-02-30, is null."""
     t = null_missing(c)
-    n = F.length(t)
-    iso = F.when(n == 10, _ts(t, "yyyy-MM-dd")).when(n == 19, _ts(t, "yyyy-MM-dd HH:mm:ss"))
+    iso = (
+        F.when(_iso_shape(t, False), t.try_cast("date").cast("timestamp_ntz"))
+        .when(_iso_shape(t, True), t.try_cast("timestamp_ntz"))
+    )
     us = F.coalesce(_ts(t, "M/d/yyyy"), _ts(t, "M/d/yyyy H:mm"), _ts(t, "M/d/yyyy H:mm:ss"))
     return F.when(t.contains("/"), us).otherwise(iso)
 
@@ -76,5 +94,5 @@ def parse_till_time(c: Column | str) -> Column:
     return (
         F.when(t.contains("/"), _ts(t, "M/d/yyyy H:mm"))
         .when(t.contains("T"), _ts(local, "yyyy-MM-dd'T'HH:mm:ss"))
-        .otherwise(_ts(t, "yyyy-MM-dd HH:mm:ss"))
+        .when(_iso_shape(t, True), t.try_cast("timestamp_ntz"))
     )

@@ -23,7 +23,7 @@ def amount_sql(c: str) -> str:
 
 
 _DATE = nm("Invoice_Date")
-_INVOICE_TS = f"""CASE
+INVOICE_TS_SQL = f"""CASE
   WHEN ({_DATE}) LIKE '%/%' THEN CASE WHEN regexp_full_match({_DATE}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}( [0-9]{{1,2}}:[0-9]{{2}}(:[0-9]{{2}})?)?')
        THEN try_strptime({_DATE}, ['%m/%d/%Y', '%m/%d/%Y %H:%M', '%m/%d/%Y %H:%M:%S']) END
   WHEN regexp_full_match({_DATE}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?')
@@ -31,7 +31,7 @@ _INVOICE_TS = f"""CASE
 
 
 def invoice_ledger_sql(amount_column: str = "Unit_Price", product_column: str = "SKU_ID") -> str:
-    return f"""SELECT * FROM (SELECT ({_INVOICE_TS})::TIMESTAMP AS ts, {nm('Customer_ID')} AS customer,
+    return f"""SELECT * FROM (SELECT ({INVOICE_TS_SQL})::TIMESTAMP AS ts, {nm('Customer_ID')} AS customer,
   {nm(product_column)} AS product, {amount_sql(amount_column)} AS amount, Invoice_ID, Quantity, Upload_ID,
   {nm('Product_Category')} AS category
   FROM invoice_uploads) WHERE ts IS NOT NULL"""

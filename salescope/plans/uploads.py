@@ -9,7 +9,7 @@ from salescope.operators import retention as R
 from salescope.operators import uploads as U
 from salescope.operators.ledger import quarantine_bad_times
 from salescope.plans.ledgers import invoice_ledger, invoice_ledger_from
-from salescope.plans.sql_parts import CLEAN_INVOICE_LEDGER_SQL, _INVOICE_TS, invoice_ledger_sql, nm, profile_sql, read_amount_sql
+from salescope.plans.sql_parts import CLEAN_INVOICE_LEDGER_SQL, INVOICE_TS_SQL, invoice_ledger_sql, nm, profile_sql, read_amount_sql
 from salescope.sources.roles import role_rows
 from salescope.sources.schemas import INVOICE_LINE_COLUMNS, TABLES
 from salescope.sources.storage import new_run_folder
@@ -65,14 +65,15 @@ def detect_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+# The clean ledger restated in SQL (the same statement the other modules build on).
 CLEAN_INVOICE_LEDGER_SQL = CLEAN_INVOICE_LEDGER_SQL
 
 QUARANTINE_BAD_DATES_SQL = f"""SELECT Invoice_ID, Customer_ID, Invoice_Date, Upload_ID,
   CASE WHEN {nm('Invoice_Date')} IS NULL THEN 'missing_date' ELSE 'bad_date' END AS reason
-FROM invoice_uploads WHERE ({_INVOICE_TS}) IS NULL"""
+FROM invoice_uploads WHERE ({INVOICE_TS_SQL}) IS NULL"""
 
 UPLOAD_QUALITY_COUNTS_SQL = f"""WITH c AS (SELECT Upload_ID, count(*) AS line_rows,
-  count(*) FILTER (WHERE ({_INVOICE_TS}) IS NULL) AS bad_date_rows,
+  count(*) FILTER (WHERE ({INVOICE_TS_SQL}) IS NULL) AS bad_date_rows,
   count(*) FILTER (WHERE {nm('Unit_Price')} IS NOT NULL AND {read_amount_sql('Unit_Price')} IS NULL) AS bad_amount_rows,
   count(*) FILTER (WHERE {nm('Customer_ID')} IS NULL) AS missing_customer_rows,
   count(*) FILTER (WHERE {nm('SKU_ID')} IS NULL) AS missing_product_rows
