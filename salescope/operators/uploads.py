@@ -7,7 +7,7 @@ on the full line (not a hash) keeps the merge exact at any volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.functions.parsing import is_missing, parse_amount, parse_invoice_date
@@ -29,6 +29,13 @@ def new_lines(candidates: DataFrame, ledger: DataFrame, line_columns=INVOICE_LIN
     return candidates.join(ledger.select(*line_columns), cond, "left_anti")
 
 
+def line_year() -> Column:
+    """Storage partition of a line: the year of its invoice date, -1 when unreadable.
+    Copies of a line have the same date text, so they always share a partition, and an
+    upload (mostly recent invoices) touches only a few of them."""
+    return F.coalesce(F.year(parse_invoice_date(F.col("Invoice_Date"))), F.lit(-1)).alias("line_year")
+
+
 def _batches(spark: SparkSession, path: str) -> list[str]:
     """Names of the ``batch=`` partitions already under a ledger folder."""
     jvm = spark.sparkContext._jvm
@@ -42,20 +49,26 @@ def _batches(spark: SparkSession, path: str) -> list[str]:
 def merge_uploads(spark: SparkSession, uploads: DataFrame, ledger_path: str, batch: str) -> None:
     """Upsert uploads into the persistent ledger table at ``ledger_path``.
 
-    The distinct lines of ``uploads`` that no earlier batch holds are written as partition
-    ``batch=<batch>``. Merging an upload again appends nothing, and re-running a batch
-    replaces only its own partition, so a retried merge never doubles a line.
+    The table is partitioned by batch and line year. The distinct lines of ``uploads``
+    that no earlier batch holds are written as partition ``batch=<batch>``; only the
+    line-year partitions present in the upload are read to find the lines already there
+    (Spark prunes the others). Merging an upload again appends nothing, and re-running a
+    batch replaces only its own partition, so a retried merge never doubles a line.
     """
-    candidates = first_delivery(uploads)
+    candidates = first_delivery(uploads).withColumn("line_year", line_year())
     earlier = [b for b in _batches(spark, ledger_path) if b != batch]
     if earlier:
-        existing = spark.read.parquet(*[f"{ledger_path}/batch={b}" for b in earlier])
+        years = [r[0] for r in candidates.select("line_year").distinct().collect()]
+        existing = (
+            spark.read.parquet(ledger_path)
+            .where(F.col("batch").cast("string").isin(earlier) & F.col("line_year").isin(years))
+        )
         candidates = new_lines(candidates, existing)
-    candidates.write.mode("overwrite").parquet(f"{ledger_path}/batch={batch}")
+    candidates.write.mode("overwrite").partitionBy("line_year").parquet(f"{ledger_path}/batch={batch}")
 
 
 def read_merged_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
-    """The merged ledger's lines, without the batch column."""
+    """The merged ledger's lines, without the storage partition columns."""
     return spark.read.parquet(ledger_path).select(*[f.name for f in INVOICE_UPLOADS.fields])
 
 

@@ -28,16 +28,6 @@ def upload_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
     )
 
 
-def _batch_folders(spark: SparkSession, path: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    names = [s.getPath().getName() for s in fs.listStatus(hpath)]
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
-
-
 def _run(query_builder, checkpoint: str, until_done: bool) -> StreamingQuery:
     writer = query_builder.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if until_done else writer.trigger(processingTime="30 seconds")
@@ -65,19 +55,14 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
 
 
 def dedup_lines(stream: DataFrame, out_dir: str, checkpoint: str, until_done: bool = True) -> StreamingQuery:
-    """Emit each distinct invoice line once, at its first arrival, into ``out_dir/lines``.
-    Within a batch the copy from the smallest Upload_ID is kept; across batches a line
-    already emitted by an earlier batch is dropped (the emitted table is the set of seen
-    lines, so it survives restarts)."""
+    """Emit each distinct invoice line once, at its first arrival, into ``out_dir/lines``
+    (read it with :func:`salescope.operators.uploads.read_merged_ledger`). Within a batch
+    the copy from the smallest Upload_ID is kept; a line emitted by an earlier batch is
+    dropped. The emitted table is the set of seen lines, so it survives restarts, and a
+    re-run batch replaces only its own output."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        candidates = U.first_delivery(batch)
-        earlier = [b for b in _batch_folders(spark, f"{out_dir}/lines") if b < batch_id]
-        if earlier:
-            seen = spark.read.parquet(*[f"{out_dir}/lines/batch_id={b}" for b in earlier])
-            candidates = U.new_lines(candidates, seen)
-        candidates.write.mode("overwrite").parquet(f"{out_dir}/lines/batch_id={batch_id}")
+        U.merge_uploads(batch.sparkSession, batch, f"{out_dir}/lines", str(batch_id))
 
     return _run(stream.writeStream.foreachBatch(write), checkpoint, until_done)
 

@@ -67,7 +67,7 @@ def test_ingest(spark, run_twice):
 
 def test_dedup(spark, run_twice):
     out, table = run_twice(S.dedup_lines)
-    assert same(S.read_batches(spark, f"{out}/lines"), U.first_delivery(table))
+    assert same(U.read_merged_ledger(spark, f"{out}/lines"), U.first_delivery(table))
 
 
 def test_live_profile(spark, run_twice):
