@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salescope.operators import invoicing as I
 from salescope.plans.sql_parts import read_amount_sql
 from salescope.sources.csv_files import write_sorted_csv
-from salescope.sources.storage import new_run_folder
+from salescope.sources.storage import job_folder
 from salescope.sources.tables import read_table
 
 
@@ -48,7 +48,7 @@ def run_invoice_export(spark: SparkSession, lines: DataFrame, catalog: DataFrame
 
 def invoice_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines to priced invoice lines written as a date-ordered CSV."""
-    out = new_run_folder(spark, "invoice_export")
+    out = job_folder(spark, "invoice_export", data_dir)
     return run_invoice_export(spark, read_table(spark, data_dir, "order_lines"), read_table(spark, data_dir, "sku_catalog"), out)
 
 

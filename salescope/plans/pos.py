@@ -15,7 +15,7 @@ from salescope.plans import jobs as J
 from salescope.plans.ledgers import POS_KEEP, pos_ledger
 from salescope.plans.sql_parts import amount_sql, audit_sql, cross_sell_sql, monthly_sql, nm, profile_sql, seasonal_sql
 from salescope.sources.roles import bind_roles
-from salescope.sources.storage import new_run_folder
+from salescope.sources.storage import job_folder
 from salescope.sources.tables import read_table
 
 
@@ -25,9 +25,13 @@ def clean_pos_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pos_quarantine_bad_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Till rows whose sale time is missing or unreadable."""
+    """Till rows whose sale time is missing or unreadable, written to their own table
+    (replacing an earlier one) and read back."""
     raw = read_table(spark, data_dir, "pos_receipts")
-    return quarantine_bad_times(raw, "Timestamp", raw.columns, parse_till_time, ("missing_time", "bad_time"))
+    bad = quarantine_bad_times(raw, "Timestamp", raw.columns, parse_till_time, ("missing_time", "bad_time"))
+    path = job_folder(spark, "pos_quarantine_bad_times", data_dir)
+    bad.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def pos_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,13 +52,13 @@ def _pos_written(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
 
 def pos_retention_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retention audit's report tables for the till export."""
-    out = new_run_folder(spark, "pos_retention_audit")
+    out = job_folder(spark, "pos_retention_audit", data_dir)
     return J.retention_audit(spark, _pos_written(spark, data_dir, out), out)
 
 
 def pos_projections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly, seasonal, extremes and forecast tables of the till export."""
-    out = new_run_folder(spark, "pos_projections")
+    out = job_folder(spark, "pos_projections", data_dir)
     return J.projections(spark, _pos_written(spark, data_dir, out), out)
 
 

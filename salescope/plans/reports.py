@@ -11,7 +11,7 @@ from salescope.plans import jobs as J
 from salescope.plans.ledgers import INVOICE_KEEP
 from salescope.plans.sql_parts import CLEAN_INVOICE_LEDGER_SQL, audit_sql, cross_sell_sql, invoice_ledger_sql, profile_sql
 from salescope.sources.roles import bind_roles
-from salescope.sources.storage import new_run_folder
+from salescope.sources.storage import job_folder
 from salescope.sources.tables import read_table
 
 
@@ -22,13 +22,13 @@ def _clean_written(spark: SparkSession, data_dir: str, out: str, **roles) -> Dat
 
 def retention_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read, clean, profile and write summary, priority and recovery report tables."""
-    out = new_run_folder(spark, "retention_audit")
+    out = job_folder(spark, "retention_audit", data_dir)
     return J.retention_audit(spark, _clean_written(spark, data_dir, out), out)
 
 
 def cross_sell_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read, clean and write the cross-sell opportunities table."""
-    out = new_run_folder(spark, "cross_sell")
+    out = job_folder(spark, "cross_sell", data_dir)
     raw = read_table(spark, data_dir, "invoice_uploads")
     roles = bind_roles(raw.columns)
     ledger = J.write_ledger(spark, clean_ledger(raw, roles, keep=INVOICE_KEEP), out)
@@ -37,14 +37,14 @@ def cross_sell_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def projections_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read, clean and write the monthly, seasonal, extremes and forecast tables."""
-    out = new_run_folder(spark, "projections")
+    out = job_folder(spark, "projections", data_dir)
     return J.projections(spark, _clean_written(spark, data_dir, out), out)
 
 
 def growth_summary(spark: SparkSession, data_dir: str, **roles) -> DataFrame:
     """One row answering retention, expansion and projection questions; roles may be
     given explicitly in place of header detection."""
-    out = new_run_folder(spark, "growth_summary")
+    out = job_folder(spark, "growth_summary", data_dir)
     return J.growth_summary(spark, _clean_written(spark, data_dir, out, **roles))
 
 

@@ -12,7 +12,7 @@ from salescope.plans.ledgers import invoice_ledger, invoice_ledger_from
 from salescope.plans.sql_parts import CLEAN_INVOICE_LEDGER_SQL, INVOICE_TS_SQL, invoice_ledger_sql, nm, profile_sql, read_amount_sql
 from salescope.sources.roles import role_rows
 from salescope.sources.schemas import INVOICE_LINE_COLUMNS, TABLES
-from salescope.sources.storage import new_run_folder
+from salescope.sources.storage import job_folder
 from salescope.sources.tables import read_table, table_path
 
 
@@ -22,9 +22,13 @@ def clean_invoice_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invoice lines dropped by cleaning for a missing or unreadable date."""
+    """Invoice lines dropped by cleaning for a missing or unreadable date, written to
+    their own table (replacing an earlier one) and read back."""
     raw = read_table(spark, data_dir, "invoice_uploads")
-    return quarantine_bad_times(raw, "Invoice_Date", ["Invoice_ID", "Customer_ID", "Invoice_Date", "Upload_ID"])
+    bad = quarantine_bad_times(raw, "Invoice_Date", ["Invoice_ID", "Customer_ID", "Invoice_Date", "Upload_ID"])
+    path = job_folder(spark, "quarantine_bad_dates", data_dir)
+    bad.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def upload_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,10 +37,11 @@ def upload_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_merge_new_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all uploads into a new persistent ledger of distinct lines, merge them once
-    more (which must insert nothing) and return the ledger as stored."""
+    """Merge all uploads into the persistent ledger of distinct lines for this source,
+    merge them once more (which inserts nothing) and return the ledger as stored. Running
+    the query again merges into the same ledger and changes nothing."""
     uploads = read_table(spark, data_dir, "invoice_uploads")
-    path = new_run_folder(spark, "merged_ledger")
+    path = job_folder(spark, "merged_ledger", data_dir)
     U.merge_uploads(spark, uploads, path, "1")
     U.merge_uploads(spark, uploads, path, "2")
     return U.read_merged_ledger(spark, path)

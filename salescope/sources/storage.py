@@ -35,3 +35,12 @@ def materialize(df, name: str):
     path = new_run_folder(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def job_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The output folder of a job over one source: stable, so that running the job again
+    on the same source replaces its earlier tables instead of adding new ones."""
+    import hashlib
+
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_root(spark)}/salescope/jobs/{job}/{tag}"

@@ -1,6 +1,7 @@
 """CSV round trips, order-line pricing, upload merging and report-job reruns."""
 
 import os
+import warnings
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -94,3 +95,29 @@ def test_rerun_replaces_reports(spark, scratch):
     assert sorted(map(str, first)) == sorted(map(str, second))
     summary = [r for r in second if r.section == "summary"][0]
     assert (summary.customer_count, summary.total_revenue) == (1, 105.43)
+
+
+def test_invoice_csv_feeds_ledger_cleaning(spark, scratch):
+    from salescope.operators.ledger import clean_ledger
+    from salescope.plans.invoicing import run_invoice_export
+    from salescope.sources.roles import bind_roles
+
+    lines = spark.createDataFrame([
+        (7, 1, "CUST-9", date(2025, 1, 2), "X10", 51), (7, 2, "CUST-9", date(2025, 1, 2), "A55", 2),
+        (8, 1, "CUST-8", date(2024, 12, 30), "X10", 1), (9, 1, "CUST-7", None, "X10", 1),
+    ], "Order_ID bigint, Line_No int, Customer_ID string, Order_Date date, SKU_ID string, Quantity int")
+    catalog = spark.createDataFrame([("X10", "n", "Electronics", Decimal("120.00")), ("A55", "m", "Office", Decimal("15.00"))],
+                                    "SKU_ID string, Product_Name string, Product_Category string, List_Price decimal(12,2)")
+    run_invoice_export(spark, lines, catalog, scratch)
+    raw = read_sales_csv(spark, os.path.join(scratch, "invoices"))
+    assert raw.columns == ["Invoice_ID", "Customer_ID", "Invoice_Date", "SKU_ID", "Product_Category", "Quantity",
+                           "Unit_Price", "Total_Revenue", "Payment_Terms"]
+    dates = [r.Invoice_Date for r in spark.read.option("header", True).csv(os.path.join(scratch, "invoices")).collect()]
+    assert [str(d) for d in dates] == sorted(str(d) for d in dates)
+    with warnings.catch_warnings():
+        warnings.simplefilter("ignore")
+        ledger = clean_ledger(raw, bind_roles(raw.columns), keep=("Invoice_ID",))
+    got = sorted((r.customer, float(r.amount)) for r in ledger.collect())
+    assert got == [("CUST-8", 120.0), ("CUST-9", 15.0), ("CUST-9", 108.0)]
+    rejects = spark.read.parquet(os.path.join(scratch, "rejects")).collect()
+    assert [(r.Order_ID, r.reason) for r in rejects] == [(9, "missing_date")]
