@@ -28,6 +28,42 @@ def upload_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
     )
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+class _Publisher:
+    """Publishes a result table as numbered versions ``<path>/v=<batch_id>``: a version is
+    complete once its ``_SUCCESS`` marker exists, so readers never see a half-written
+    table. Versions this publisher wrote before the previous one are removed."""
+
+    def __init__(self, path: str):
+        self.path = path
+        self.written: list[int] = []
+
+    def __call__(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
+        self.written.append(batch_id)
+        while len(self.written) > 2:
+            old = self.written.pop(0)
+            hpath, fs = _fs(df.sparkSession, f"{self.path}/v={old}")
+            fs.delete(hpath, True)
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a table published by a streaming job."""
+    hpath, fs = _fs(spark, path)
+    versions = [
+        int(st.getPath().getName()[2:]) for st in fs.listStatus(hpath)
+        if st.getPath().getName().startswith("v=") and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+    ]
+    if not versions:
+        raise FileNotFoundError(f"no complete version under {path}")
+    return spark.read.parquet(f"{path}/v={max(versions)}")
+
+
 def _run(query_builder, checkpoint: str, until_done: bool) -> StreamingQuery:
     writer = query_builder.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if until_done else writer.trigger(processingTime="30 seconds")
@@ -82,42 +118,48 @@ def _complete(aggregated: DataFrame, on_batch: Callable[[DataFrame, int], None],
 
 
 def live_monthly_revenue(stream: DataFrame, out_dir: str, checkpoint: str, until_done: bool = True) -> StreamingQuery:
-    """Keep ``out_dir/monthly`` equal to the gap-filled monthly revenue of everything seen.
+    """Keep the table published at ``out_dir/monthly`` (see :func:`read_latest`) equal to the gap-filled monthly revenue of everything seen.
     Monthly sums are streaming state (no watermark: a late line updates its own month);
     each batch rewrites the table from that state, which is bounded by the months."""
     ledger = invoice_ledger_from(stream)
     sums = ledger.groupBy(F.trunc(F.col("ts").cast("date"), "month").alias("month")).agg(F.sum("amount").alias("amount"))
 
+    publish = _Publisher(f"{out_dir}/monthly")
+
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(F.col("month").cast("timestamp_ntz").alias("ts"), "amount")
-        P.monthly_revenue(rows).write.mode("overwrite").parquet(f"{out_dir}/monthly")
+        publish(P.monthly_revenue(rows), batch_id)
 
     return _complete(sums, write, checkpoint, until_done)
 
 
 def live_customer_rfm(stream: DataFrame, out_dir: str, checkpoint: str, until_done: bool = True) -> StreamingQuery:
-    """Keep ``out_dir/profile`` equal to the customer profile of everything seen. The
+    """Keep the table published at ``out_dir/profile`` equal to the customer profile of everything seen. The
     per-customer totals (latest sale, rows, exact spend; the customerless group included
     for the snapshot) are streaming state; every batch re-scores all customers against the
     new snapshot, since a later sale moves everyone's recency."""
     totals = R.customer_totals(invoice_ledger_from(stream))
 
+    publish = _Publisher(f"{out_dir}/profile")
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        R.score_totals(batch).select(*R.PROFILE_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/profile")
+        publish(R.score_totals(batch).select(*R.PROFILE_COLUMNS), batch_id)
 
     return _complete(totals, write, checkpoint, until_done)
 
 
 def live_cross_sell(stream: DataFrame, out_dir: str, checkpoint: str, until_done: bool = True, n: int = X.TOP_N) -> StreamingQuery:
-    """Keep ``out_dir/opportunities`` equal to the cross-sell table of everything seen. The
+    """Keep the table published at ``out_dir/opportunities`` equal to the cross-sell table of everything seen. The
     state is the line count of each distinct (customer, product) pair, from which each
     batch re-derives the top products, baskets and opportunities."""
     ledger = invoice_ledger_from(stream, keep=())
     pairs = X.pair_line_counts(ledger)
 
+    publish = _Publisher(f"{out_dir}/opportunities")
+
     def write(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy("product").agg(F.sum("lines").alias("line_count"))
         job = X.CrossSell(batch, n=n, line_counts=counts, masks_from=batch)
-        job.opportunities().write.mode("overwrite").parquet(f"{out_dir}/opportunities")
+        publish(job.opportunities(), batch_id)
 
     return _complete(pairs, write, checkpoint, until_done)

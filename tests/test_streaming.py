@@ -72,4 +72,6 @@ def test_dedup(spark, run_twice):
 
 def test_live_profile(spark, run_twice):
     out, table = run_twice(S.live_customer_rfm)
-    assert same(spark.read.parquet(f"{out}/profile"), R.customer_rfm(invoice_ledger_from(table)))
+    assert same(S.read_latest(spark, f"{out}/profile"), R.customer_rfm(invoice_ledger_from(table), store=False))
+    versions = [n for n in os.listdir(f"{out}/profile") if n.startswith("v=")]
+    assert len(versions) <= 4
