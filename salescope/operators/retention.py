@@ -41,7 +41,7 @@ def snapshot_date(ledger: DataFrame) -> DataFrame:
 def score_totals(totals: DataFrame) -> DataFrame:
     """Profile of every non-null customer from :func:`customer_totals` rows.
 
-    Keeps ``ltv_exact`` (the decimal sum) beside the contract columns so that totals over
+    Keeps ``ltv_exact`` (the decimal sum) beside the output columns so that totals over
     customers can be summed exactly before any conversion to double.
     """
     bounds = totals.agg(
