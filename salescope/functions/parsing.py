@@ -51,9 +51,11 @@ def amount_or_zero(c: Column | str, numeric: bool = False) -> Column:
 
 
 def _ts(text: Column, fmt: str) -> Column:
-    # try_to_timestamp yields null for text that is not a real calendar date or time;
-    # with the session time zone at UTC the cast keeps the wall-clock time exactly.
-    return F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
+    """Wall-clock time of ``text`` in pattern ``fmt`` as timestamp_ntz, or null. The
+    ``try_`` parse only validates (it yields null for text that is not a real date or
+    time); the value itself comes from the zone-free parser, so the session time zone
+    never shifts it."""
+    return F.when(F.try_to_timestamp(text, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(text, F.lit(fmt)))
 
 
 def _digit(t: Column, pos: int) -> Column:
