@@ -14,11 +14,14 @@ EXPORT_SCHEMA = "ts string, customer string, product string, amount decimal(28,6
 
 def export_ledger_csv(ledger: DataFrame, path: str) -> None:
     """Write ts (``yyyy-MM-dd HH:mm:ss``), customer, product, amount and Invoice_ID as
-    CSV part files with a header, in ascending ts order."""
+    CSV part files with a header, in ascending ts order. The other columns break ties in
+    the sort, so that range partitioning can split a day that holds many rows across
+    several part files instead of one."""
     rows = ledger.select(
         "ts", F.date_format("ts", "yyyy-MM-dd HH:mm:ss").alias("ts_text"), "customer", "product", "amount", "Invoice_ID"
     )
-    write_sorted_csv(rows.drop("ts").withColumnRenamed("ts_text", "ts"), path, [F.col("ts")])
+    order = [F.col(c) for c in ("ts", "Invoice_ID", "customer", "product", "amount")]
+    write_sorted_csv(rows.drop("ts").withColumnRenamed("ts_text", "ts"), path, order)
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
