@@ -63,6 +63,7 @@ def test_sample_limited_before_shuffle(spark):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
-def test_recovery_ranking_is_range_partitioned(spark):
+def test_recovery_ranking_is_partitioned(spark):
     text = plan(build(retention.recovery_list, spark))
-    assert "rangepartitioning" in text
+    numbering = [line for line in text.splitlines() if "row_number()" in line]
+    assert numbering and all("windowspecdefinition(_part" in line for line in numbering)

@@ -23,3 +23,13 @@ def test_empty_and_single(spark):
     assert with_position(empty, [F.col("key")]).count() == 0
     one = spark.createDataFrame([("a",)], "key string")
     assert with_position(one, [F.col("key")]).first().position == 0
+
+
+def test_positions_hold_on_skewed_partitions(spark):
+    big = spark.range(0, 200_000, 1, numPartitions=1)
+    small = spark.range(200_000, 200_040, 1, numPartitions=8)
+    df = big.union(small).select(((F.col("id") * 7919) % 200_040).alias("k"))
+    positioned = with_position(df, [F.col("k")])
+    assert positioned.where(F.col("position") != F.col("k")).count() == 0
+    ordered = positioned.select("k", F.lag("k").over(Window.orderBy("position")).alias("prev"))
+    assert ordered.where(F.col("k") < F.col("prev")).count() == 0
