@@ -7,7 +7,6 @@ the same results in DuckDB SQL for tests.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salescope.operators import retention as R
 from salescope.plans.ledgers import invoice_ledger

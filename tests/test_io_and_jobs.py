@@ -5,7 +5,6 @@ import warnings
 from datetime import date, datetime
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from salescope.operators import invoicing as I
 from salescope.operators import uploads as U

@@ -6,7 +6,6 @@ import time
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from salescope.operators import retention as R
 from salescope.operators import uploads as U
