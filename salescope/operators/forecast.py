@@ -9,7 +9,7 @@ on ties) up to ``max_leaves`` leaves; a split must lower the squared error; a le
 predicts its mean residual. The forecast is the prediction at index n, which falls in the
 leaf of the last point. With fewer than ``2 * min_leaf`` points no split is possible and
 the forecast is the mean, so such series are handled in SQL; only longer series are
-fitted with NumPy inside ``applyInPandas``, one group per series.
+fitted with NumPy inside ``mapInPandas``, all series of one length together.
 """
 
 from __future__ import annotations
