@@ -18,8 +18,10 @@ from salescope.plans.ledgers import invoice_ledger_from
 from salescope.sources.schemas import INVOICE_UPLOADS
 
 
-def upload_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 20) -> DataFrame:
-    """Invoice upload files in a landing folder as a stream, oldest files first."""
+def upload_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Invoice upload files in a landing folder as a stream, oldest files first. With one
+    file per upload, the default of one file per micro-batch refreshes every result after
+    each upload; raise ``files_per_batch`` to catch up on a backlog in fewer batches."""
     return (
         spark.readStream.schema(INVOICE_UPLOADS)
         .option("maxFilesPerTrigger", files_per_batch)
