@@ -56,6 +56,7 @@ def test_export_is_date_ordered(spark, scratch):
 
 
 def test_pricing_rules(spark):
+    # Made-up order lines and catalog rows for the test.
     lines = spark.createDataFrame([
         (1, 1, "C", date(2025, 1, 2), "X10", 50), (1, 2, "C", date(2025, 1, 2), "X10", 51),
         (1, 2, "C", date(2025, 1, 2), "X10", 51), (2, 1, "D", None, "X10", 5),
@@ -101,6 +102,7 @@ def test_invoice_csv_feeds_ledger_cleaning(spark, scratch):
     from salescope.plans.invoicing import run_invoice_export
     from salescope.sources.roles import bind_roles
 
+    # Made-up order lines and catalog rows for the test.
     lines = spark.createDataFrame([
         (7, 1, "CUST-9", date(2025, 1, 2), "X10", 51), (7, 2, "CUST-9", date(2025, 1, 2), "A55", 2),
         (8, 1, "CUST-8", date(2024, 12, 30), "X10", 1), (9, 1, "CUST-7", None, "X10", 1),

@@ -16,6 +16,9 @@ def _one(spark, values, expr, typ="string"):
     return [r[0] for r in df.select(expr(F.col("v"))).collect()]
 
 
+# The cells below are made up for the tests, dirty on purpose.
+
+
 def test_invoice_dates(spark):
     got = _one(spark, ["2025-01-05", "1/18/2024", "2025-01-05 10:11:12", "12/1/2024 9:05", "2025-02-30",
                        "13/45/2024", "00/00/0000", "TBD", "NA", "", None, "2025-1-5"], parse_invoice_date)
