@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescope.sources.storage import materialize
+from salescope.sources.storage import remove_folder, stored_table
 
 TOP_N = 50
 SAMPLE_SIZE = 3
@@ -181,6 +181,7 @@ class CrossSell:
                  masks_from: DataFrame | None = None, store: bool = True):
         self.n = n
         self.store = store
+        self.stored: list[str] = []
         if line_counts is None and masks_from is None:
             # One pass over the ledger: line counts per (customer, product), the
             # customerless lines as one more group; both the product ranking and the
@@ -193,7 +194,18 @@ class CrossSell:
         self._partners: DataFrame | None = None
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
-        return materialize(df, name) if self.store else df
+        if not self.store:
+            return df
+        table, path = stored_table(df, name)
+        self.stored.append(path)
+        return table
+
+    def release(self) -> None:
+        """Delete the intermediates this object stored. Call only after every result
+        that reads them has been written."""
+        for path in self.stored:
+            remove_folder(self.top.sparkSession, path)
+        self.stored = []
 
     def basket(self) -> DataFrame:
         return customer_basket(self.masks, self.top, self.n)

@@ -26,15 +26,28 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/salescope/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, name: str):
-    """Compute ``df`` once and return a DataFrame that reads the stored result, cutting its
-    lineage. The result is written as a Parquet table under the shared root (the
-    checkpoint folder): one job, and the table carries size statistics the optimizer
-    uses. Used for intermediates read several times."""
+def stored_table(df, name: str):
+    """Write ``df`` once as a Parquet table under the shared root (the checkpoint folder)
+    and return ``(table, path)``: a DataFrame reading the stored rows, with its lineage
+    cut, and the folder it lives in."""
     spark = df.sparkSession
     path = new_run_folder(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path), path
+
+
+def materialize(df, name: str):
+    """Compute ``df`` once and return a DataFrame that reads the stored result, cutting its
+    lineage (see :func:`stored_table`): one job, and the table carries size statistics
+    the optimizer uses. Used for intermediates read several times."""
+    return stored_table(df, name)[0]
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created (callers pass only their own folders)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 def job_folder(spark: SparkSession, job: str, source: str) -> str:

@@ -163,5 +163,7 @@ def live_cross_sell(stream: DataFrame, out_dir: str, checkpoint: str, until_done
         counts = batch.groupBy("product").agg(F.sum("lines").alias("line_count"))
         job = X.CrossSell(batch, n=n, line_counts=counts, masks_from=batch)
         publish(job.opportunities(), batch_id)
+        # The batch's intermediates are no longer read once its result is published.
+        job.release()
 
     return _complete(pairs, write, checkpoint, until_done)
