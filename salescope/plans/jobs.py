@@ -100,12 +100,16 @@ def cross_sell(spark: SparkSession, ledger: DataFrame, out_dir: str, has_product
         T.StructField("likely_needs", T.StringType()), T.StructField("missed_opportunities", T.LongType()),
         T.StructField("target_customers", T.StringType()),
     ])
+    job = None
     if not has_product:
         warnings.warn("no product column: cross-sell skipped", stacklevel=2)
         result = spark.createDataFrame([], schema)
     else:
-        result = X.CrossSell(ledger).opportunities()
+        job = X.CrossSell(ledger)
+        result = job.opportunities()
     result.write.mode("overwrite").parquet(f"{out_dir}/opportunities")
+    if job is not None:
+        job.release()
     return spark.read.parquet(f"{out_dir}/opportunities")
 
 
