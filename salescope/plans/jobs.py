@@ -123,15 +123,20 @@ def growth_summary(spark: SparkSession, ledger: DataFrame) -> DataFrame:
     opportunities = X.CrossSell(ledger).opportunities()
     fc = FC.revenue_forecast(P.monthly_revenue(ledger))
     extremes = P.peak_and_lean_month(P.seasonality(ledger))
-    return spark.range(1).select(
-        R.snapshot_date(ledger).select("snapshot_ts").scalar().alias("snapshot_ts"),
-        kpis.select("customer_count").scalar().alias("customer_count"),
-        kpis.select("total_revenue").scalar().alias("total_revenue"),
-        risk.select("high_risk_count").scalar().alias("high_risk_count"),
-        risk.select("revenue_at_risk").scalar().alias("revenue_at_risk"),
-        opportunities.agg(F.count(F.lit(1))).scalar().alias("opportunity_rows"),
-        fc.select("forecast_month").scalar().alias("forecast_month"),
-        fc.select("forecast").scalar().alias("forecast"),
-        extremes.select("peak_month").scalar().alias("peak_month"),
-        extremes.select("lean_month").scalar().alias("lean_month"),
-    )
+    parts = {
+        "snapshot": R.snapshot_date(ledger),
+        "kpis": kpis,
+        "risk": risk,
+        "opportunities": opportunities.agg(F.count(F.lit(1)).alias("opportunity_rows")),
+        "forecast": fc.select("forecast_month", "forecast"),
+        "extremes": extremes.select("peak_month", "lean_month"),
+    }
+    # One scalar subquery per part, returning all of its fields as a struct; each is
+    # evaluated once however many fields are taken from it.
+    values = {name: df.select(F.struct(*df.columns).alias("v")).scalar() for name, df in parts.items()}
+    fields = [
+        ("snapshot", "snapshot_ts"), ("kpis", "customer_count"), ("kpis", "total_revenue"),
+        ("risk", "high_risk_count"), ("risk", "revenue_at_risk"), ("opportunities", "opportunity_rows"),
+        ("forecast", "forecast_month"), ("forecast", "forecast"), ("extremes", "peak_month"), ("extremes", "lean_month"),
+    ]
+    return spark.range(1).select(*[values[part].getField(field).alias(field) for part, field in fields])
