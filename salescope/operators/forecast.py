@@ -209,10 +209,11 @@ def _fit_partition(batches, keys: list[str], min_leaf: int):
 
 
 def revenue_forecast(monthly: DataFrame, keys: Sequence[str] = (), min_months: int = MIN_MONTHS, min_leaf: int = MIN_LEAF,
-                     store: bool = True) -> DataFrame:
+                     store: bool = True, spread: int | None = None) -> DataFrame:
     """Per series (``keys``; none for one overall series) of gap-filled monthly revenue
     (``month_end``, ``revenue``): n_months, forecast_month (the month after the last)
-    and the forecast, null under ``min_months`` months.
+    and the forecast, null under ``min_months`` months. ``spread`` is the number of
+    partitions the long series are fitted in (default: the cluster's parallelism).
 
     Series too short for any split get the mean in SQL. Longer series are hash-partitioned
     by key over an explicit number of partitions (fitting is CPU-bound on small data, and
@@ -223,7 +224,7 @@ def revenue_forecast(monthly: DataFrame, keys: Sequence[str] = (), min_months: i
     """
     keys = list(keys)
     if not keys:
-        one = revenue_forecast(monthly.withColumn("_series", F.lit(0)), ["_series"], min_months, min_leaf, store)
+        one = revenue_forecast(monthly.withColumn("_series", F.lit(0)), ["_series"], min_months, min_leaf, store, spread=1)
         return one.drop("_series")
     if store:
         monthly = materialize(monthly.select(*keys, "month_end", "revenue"), "monthly_series")
@@ -239,7 +240,8 @@ def revenue_forecast(monthly: DataFrame, keys: Sequence[str] = (), min_months: i
     )
     long_keys = stats.where(F.col("n_months") >= 2 * min_leaf).select(*keys, "n_months", next_month)
     spark = monthly.sparkSession
-    spread = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if spread is None:
+        spread = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     long_series = (
         monthly.join(long_keys.select(*keys), keys, "left_semi")
         .select(*keys, "month_end", "revenue")
