@@ -33,3 +33,19 @@ def test_positions_hold_on_skewed_partitions(spark):
     assert positioned.where(F.col("position") != F.col("k")).count() == 0
     ordered = positioned.select("k", F.lag("k").over(Window.orderBy("position")).alias("prev"))
     assert ordered.where(F.col("k") < F.col("prev")).count() == 0
+
+
+def test_file_order_positions_on_many_lines(spark, scratch):
+    """Line tags from a CSV scan feed two range shuffles when counted and numbered
+    separately; with enough rows their bounds can differ, which this catches."""
+    import os
+
+    from salescope.sources.csv_files import read_csv_in_file_order, write_sorted_csv
+
+    path = os.path.join(scratch, "lines_csv")
+    rows = spark.range(120_000).select(F.format_string("%08d", "id").alias("ts"), (F.col("id") % 97).cast("string").alias("c"))
+    write_sorted_csv(rows, path, [F.col("ts")])
+    back = read_csv_in_file_order(spark, path, "ts string, c string")
+    ordered = back.select("ts", F.lag("ts").over(Window.orderBy("row_position")).alias("prev"))
+    assert ordered.where(F.col("ts") < F.col("prev")).count() == 0
+    assert back.agg(F.countDistinct("row_position"), F.max("row_position")).first() == (120_000, 119_999)
