@@ -22,12 +22,12 @@ from pyspark.sql.types import ArrayType, IntegerType
 
 from salescope.llm.lexicon import Lexicon, compiled, opened, shipped
 from salescope.llm.tables import corpus_table
+from salescope.sources.storage import materialize
 
 #: How byte-level BPE cuts a text into the pieces within which merges happen.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Words held in the lexicon: the most frequent ones of the corpus, from MIN_COUNT occurrences.
-LEXICON_WORDS = 50_000
-MIN_COUNT = 5
+#: Words of at least this share of the corpus are held in the lexicon.
+LEXICON_SHARE = 1 / 500_000
 #: Recently seen words whose ids a Python worker keeps; the memory is emptied when it is full.
 REMEMBERED_WORDS = 400_000
 #: Pieces of more bytes are merged one by one.
@@ -218,11 +218,13 @@ def _encoder(source: str, lexicon: str | None) -> Encoder:
     return Encoder(Vocabulary(source), opened(lexicon) if lexicon else None)
 
 
-def frequent_words(texts: DataFrame, column: str, n: int = LEXICON_WORDS) -> list[str]:
-    """The ``n`` most frequent blank-separated words over all texts, counted by Spark."""
+def frequent_words(texts: DataFrame, column: str, share: float = LEXICON_SHARE) -> list[str]:
+    """The blank-separated words that make up at least ``share`` of all words of all texts,
+    counted by Spark; there can be no more than ``1 / share`` of them."""
     words = texts.select(F.explode(F.split(F.col(column), "[ \n]")).alias("word"))
-    counts = words.groupBy("word").count().filter((F.col("count") >= MIN_COUNT) & (F.length("word") > 0))
-    return [r.word for r in counts.orderBy(F.desc("count"), "word").limit(n).collect()]
+    counts = materialize(words.groupBy("word").count().filter("count > 4 and word != ''"), "word-counts")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    return [r.word for r in counts.filter(F.col("count") >= share * total).select("word").collect()]
 
 
 def lexicon_of(words: Iterable[str], vocabulary: Vocabulary) -> bytes:

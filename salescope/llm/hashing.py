@@ -46,6 +46,17 @@ def _byte_codes(letters_only: bool) -> np.ndarray:
     return codes
 
 
+def _kinds() -> np.ndarray:
+    """Per byte value the kind of its character: 0 white space, 1 small or accented letter, 2
+    capital, 3 digit, and a kind of its own for each other ASCII character."""
+    kinds = np.arange(4, 260, dtype=np.uint64)
+    kinds[97:123] = kinds[128:] = 1
+    kinds[65:91], kinds[48:58] = 2, 3
+    kinds[[9, 10, 11, 12, 13, 32]] = 0
+    return kinds
+
+
+_KINDS = _kinds()
 _CODES = {only: _byte_codes(only) for only in (False, True)}
 
 
@@ -71,12 +82,7 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
         first = end
 
 
-def word_hashes(texts: pa.Array, letters_only: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """``(hashes, bounds)``: the 64-bit hash of every word in reading order, the words of text
-    ``i`` being ``hashes[bounds[i]:bounds[i + 1]]``. Words are runs without ASCII white space;
-    with ``letters_only`` ASCII punctuation separates words too."""
-    data, offsets = text_bytes(texts)
-    codes = _CODES[letters_only][data]
+def _hashed_words(codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     inside = codes != 0
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -90,6 +96,25 @@ def word_hashes(texts: pa.Array, letters_only: bool = False) -> tuple[np.ndarray
     return mixed(np.add.reduceat(codes, at) * _powers_of(INVERSE, len(codes))[at]), bounds
 
 
+def word_hashes(texts: pa.Array, letters_only: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """``(hashes, bounds)``: the 64-bit hash of every word in reading order, the words of text
+    ``i`` being ``hashes[bounds[i]:bounds[i + 1]]``. Words are runs without ASCII white space;
+    with ``letters_only`` ASCII punctuation separates words too."""
+    data, offsets = text_bytes(texts)
+    return _hashed_words(_CODES[letters_only][data], offsets)
+
+
+def word_shapes(texts: pa.Array) -> np.ndarray:
+    """A hash of every word's shape: its kinds of characters in order, a run of small
+    letters counting as one, so that long and short words are alike."""
+    data, offsets = text_bytes(texts)
+    kinds = _KINDS[data]
+    small = (kinds == 1) & (np.concatenate([[0], kinds[:-1]]) == 1)
+    small[offsets[:-1][np.diff(offsets) > 0]] = False  # the text before ended
+    kept = np.concatenate([[0], np.cumsum(~small)])[offsets]
+    return _hashed_words(kinds[~small], kept)[0]
+
+
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """``(hashes, bounds)`` of every run of ``size`` words within a text. A text with fewer
     words, but at least one, has its whole word sequence as its only shingle."""
