@@ -8,13 +8,13 @@ from __future__ import annotations
 
 import numpy as np
 
-GROUPS = 64
+GROUPS = 256
 FANOUT = 16
 
 
 def group_counts(hashes: np.ndarray) -> np.ndarray:
     """The point of a set of hashed elements."""
-    return np.bincount((hashes >> np.uint64(58)).astype(np.int64), minlength=GROUPS)
+    return np.bincount((hashes >> np.uint64(56)).astype(np.int64), minlength=GROUPS)
 
 
 class CountTree:

@@ -5,8 +5,9 @@
 2. Classes that may be similar are routed to common pages by minima of hashed shingles. Two
    classes at the threshold miss each other on all pages with a probability below one in ten
    million; classes with little in common hardly meet.
-3. On each page one class is compared with all others. A page whose classes all end up in one
-   component needs no more. On the others an R-tree over shingle counts per hash group
+3. On each page one class is compared with all others, then a few more with the classes that are
+   not yet in their component. A page whose classes all end up in one component needs no more. On
+   the others an R-tree over shingle counts per hash group
    (:mod:`~salescope.llm.count_tree`) finds the pairs across components whose bound on the overlap
    reaches the threshold.
 4. The shingles of the pairs that the bound lets pass are compared exactly.
@@ -33,6 +34,8 @@ PERCENT = 80
 BANDS, ROWS = 24, 3
 #: Classes compared at once; larger pages are cut into pieces and joined piece by piece.
 PIECE = 500
+#: How often pages with several components compare further classes before they are searched.
+TURNS = 4
 
 _seeds = mixed(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64)).reshape(2, -1)
 
@@ -80,7 +83,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a, b in slices(texts):
             shingles, bounds = _shingles(texts.slice(a, b - a))
             own = [np.unique(shingles[i:j]) for i, j in zip(bounds[:-1], bounds[1:])]
-            columns = [pa.array([s.view(np.int64) for s in own], pa.list_(pa.int64())), pa.array([group_counts(s) for s in own], pa.list_(pa.int64()))]
+            columns = [pa.array([s.view(np.int64) for s in own], pa.list_(pa.int64())), pa.array([group_counts(s) for s in own], pa.list_(pa.int32()))]
             yield pa.RecordBatch.from_arrays([batch.column("node").slice(a, b - a), *columns], ["node", "shingles", "counts"])
 
 
@@ -115,9 +118,9 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     def enough(shared: Column, a: Column, b: Column) -> Column:
         return 100 * shared >= PERCENT * (a + b - shared)
 
-    sizes = F.aggregate("counts_a", F.lit(0).cast("long"), lambda x, y: x + y), F.aggregate("counts_b", F.lit(0).cast("long"), lambda x, y: x + y)
+    sizes = F.col("n_a"), F.col("n_b")
     least = F.aggregate(F.zip_with("counts_a", "counts_b", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda x, y: x + y)
-    possible = pairs.join(side("a", "counts"), "a").join(side("b", "counts"), "b").filter(enough(least, *sizes)).select("a", "b")
+    possible = pairs.join(side("a", "counts", "n"), "a").join(side("b", "counts", "n"), "b").filter(enough(least, *sizes)).select("a", "b")
     both = possible.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b")
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return both.filter(enough(shared, F.size("shingles_a"), F.size("shingles_b"))).select("a", "b")
@@ -142,15 +145,16 @@ def linked(docs: DataFrame) -> DataFrame:
     alike = stars.select(F.col("a").alias("node")).unionAll(stars.select("b")).distinct()
     chosen = classes.join(alike, "node", "left_semi").select("node", F.col("sample.doc_id").alias("id"), F.col("sample.hash").alias("of"))
     found = texts.join(chosen, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("of"))).select("node", "text")
-    found = found.mapInArrow(_sets, "node binary, shingles array<long>, counts array<long>")
-    sets = materialize(found.groupBy("node").agg(F.first("shingles").alias("shingles"), F.first("counts").alias("counts")), "shingle-sets")
+    found = found.mapInArrow(_sets, "node binary, shingles array<long>, counts array<int>")
+    sets = materialize(found.groupBy("node").agg(F.first("shingles").alias("shingles"), F.first("counts").alias("counts")).withColumn("n", F.size("shingles")), "shingle-sets")
 
     links = materialize(_similar(stars, sets), "links")
-    label = components(links).withColumnRenamed("component", "known")
-    labelled = shared.filter("size > 2").join(label, "node", "left").withColumn("label", F.coalesce("known", "node"))
-    labelled = materialize(labelled.select("page", "node", "label", "size"), "page-members")
-    open_pages = labelled.groupBy("page").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high").select("page")
-    links = links.unionAll(_similar(_searched(labelled.join(open_pages, "page"), sets), sets))
+    for turn in range(TURNS):
+        members = _unsettled(shared, links)
+        if members.isEmpty():
+            break
+        links = materialize(links.unionAll(_similar(_further(members, turn), sets)), "links")
+    links = links.unionAll(_similar(_searched(_unsettled(shared, links), sets), sets))
 
     label = components(links)
     named = classes.select("node", "least_id").join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -162,6 +166,25 @@ def linked(docs: DataFrame) -> DataFrame:
     return whole.select("doc_id", "hash", F.col("n").alias("n_shingles"), own.alias("component_id"))
 
 
+def _unsettled(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """``page``, ``size``, ``node`` and ``label`` (its component) on pages with several components. A
+    page of two classes is settled once they have been compared."""
+    label = components(links).withColumnRenamed("component", "known")
+    members = shared.filter("size > 2").select("page", "size", "node").join(label, "node", "left")
+    members = materialize(members.select("page", "size", "node", F.coalesce("known", "node").alias("label")), "page-members")
+    several = members.groupBy("page").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high")
+    return materialize(members.join(several.select("page"), "page"), "unsettled-members")
+
+
+def _further(members: DataFrame, turn: int) -> DataFrame:
+    """On each page one class of the first and one of the last component, another every turn, paired
+    with the classes of other components."""
+    order = F.struct("label", F.xxhash64("node", F.lit(turn)), "node")
+    ends = members.groupBy("page").agg(F.min(order).alias("first"), F.max(order).alias("last"))
+    both = members.join(ends, "page").select("node", "label", F.explode(F.array("first", "last")).alias("end"))
+    return both.filter("label != end.label").select(F.greatest("node", "end.node").alias("a"), F.least("node", "end.node").alias("b")).distinct()
+
+
 def _searched(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Distinct pairs that the tree finds on pages whose classes lie in several components. A page
     of many classes is dealt into pieces, and every two pieces meet in a task of their own."""
@@ -169,7 +192,7 @@ def _searched(members: DataFrame, sets: DataFrame) -> DataFrame:
     own = F.pmod(F.xxhash64("node"), pieces)
     dealt = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1)))
     dealt = dealt.select("page", "node", "label", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"), (F.col("own") <= F.col("other")).alias("first"))
-    points = sets.select("node", "counts", F.aggregate("counts", F.lit(0).cast("long"), lambda x, y: x + y).alias("n"))
+    points = sets.select("node", "counts", "n")
     groups = dealt.join(points, "node").groupBy("page", "p", "q").agg(F.collect_list(F.struct("node", "label", "first", "n", "counts")).alias("members"))
     pairs = groups.select("members").mapInArrow(_candidates, "a binary, b binary")
     return materialize(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "tree-pairs")
