@@ -1,5 +1,5 @@
 """Approximate aggregates for very large ledgers, on Spark's built-in mergeable sketches
-(HyperLogLog++, frequent items, quantile summaries). Each task builds a small sketch of
+(HyperLogLog, frequent items, quantile summaries). Each task builds a small sketch of
 its rows and only sketches are shuffled, so hot keys cost nothing extra."""
 
 from __future__ import annotations
@@ -7,9 +7,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch: estimates within 5% are
-# five standard deviations wide.
-DISTINCT_RSD = 0.01
+# Bins of the distinct-count sketch, as a power of two: estimates stay well within 5%, and the
+# sketch of a product with few buyers stays small and nearly exact.
+DISTINCT_LG_BINS = 14
 # Items tracked by the frequent-items sketch; its count error is a few millionths of the
 # row count at this size, well inside one thousandth.
 TOP_ITEMS_TRACKED = 100_000
@@ -17,20 +17,20 @@ TOP_ITEMS_TRACKED = 100_000
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_buyers_per_product(ledger: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_buyers_per_product(ledger: DataFrame, lg_bins: int = DISTINCT_LG_BINS) -> DataFrame:
     """Per product: exact line count and the approximate number of distinct buyers."""
     rows = ledger.where(F.col("customer").isNotNull() & F.col("product").isNotNull())
     return rows.groupBy("product").agg(
         F.count(F.lit(1)).alias("line_count"),
-        F.approx_count_distinct("customer", rsd).cast("double").alias("buyers_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer", F.lit(lg_bins))).cast("double").alias("buyers_estimate"),
     )
 
 
-def approx_distinct_customers_by_month(ledger: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_customers_by_month(ledger: DataFrame, lg_bins: int = DISTINCT_LG_BINS) -> DataFrame:
     """Per calendar month with customer rows: approximate distinct customers."""
     rows = ledger.where(F.col("customer").isNotNull())
     return rows.groupBy(F.last_day(F.col("ts").cast("date")).alias("month_end")).agg(
-        F.approx_count_distinct("customer", rsd).cast("double").alias("customers_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer", F.lit(lg_bins))).cast("double").alias("customers_estimate")
     )
 
 

@@ -166,9 +166,17 @@ def purchase_crosstab(ledger: DataFrame, top: DataFrame) -> DataFrame:
     """Wide customer x top-product matrix of sales-line counts, zero-filled. The pivot
     values are the top products (a list bounded by their number)."""
     products = [r["product"] for r in top.orderBy("rank").select("product").collect()]
-    lines = ledger.where(F.col("customer").isNotNull()).join(F.broadcast(top.select("product")), "product", "left_semi")
-    wide = lines.groupBy("customer").pivot("product", products).count()
-    return wide.fillna(0, subset=products) if products else wide
+    names, taken = [], {"customer"}
+    for product in products:  # column names that differ only in case would clash
+        name, n = product, 1
+        while name.lower() in taken:
+            n += 1
+            name = f"{product} ({n})"
+        taken.add(name.lower())
+        names.append(name)
+    lines = ledger.where(F.col("customer").isNotNull() & F.col("product").isin(products))
+    counts = [F.count_if(F.col("product") == F.lit(p)).alias(name) for p, name in zip(products, names)]
+    return lines.groupBy("customer").agg(*counts) if counts else lines.select("customer").distinct()
 
 
 class CrossSell:

@@ -29,8 +29,9 @@ def catalog_lookup(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def volume_unit_price(list_price: Column, quantity: Column, above: int = DISCOUNT_ABOVE, rate: str = DISCOUNT_RATE) -> Column:
     """List price, times the discount rate when quantity is strictly above the threshold;
-    exact decimal arithmetic."""
-    return F.when(quantity > F.lit(above), list_price * F.lit(rate).cast("decimal(2,1)")).otherwise(list_price)
+    null without a quantity; exact decimal arithmetic."""
+    discounted = list_price * F.lit(rate).cast("decimal(2,1)")
+    return F.when(quantity > F.lit(above), discounted).when(quantity.isNotNull(), list_price)
 
 
 def distinct_order_lines(lines: DataFrame) -> DataFrame:

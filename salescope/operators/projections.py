@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -25,13 +25,14 @@ def monthly_revenue(ledger: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     for k in keys:
         rows = rows.where(F.col(k).isNotNull())
     sums = rows.groupBy(*keys, _month().alias("month")).agg(F.sum("amount").alias("rev"))
-    span = sums.groupBy(*keys).agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
-    grid = span.select(*keys, F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    return grid.join(sums, keys + ["month"], "left").select(
-        *keys,
-        F.last_day("month").alias("month_end"),
-        F.coalesce(F.col("rev"), F.lit(0)).cast("double").alias("revenue"),
+    # each month with rows also stands for the empty months up to the next one
+    following = F.lead("month").over(Window.partitionBy(*(keys or [F.lit(0)])).orderBy("month"))
+    until = F.coalesce(F.add_months(following, -1), F.col("month"))
+    filled = sums.withColumn("until", until).select(
+        *keys, "month", "rev", F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))).alias("each")
     )
+    revenue = F.when(F.col("each") == F.col("month"), F.coalesce(F.col("rev"), F.lit(0))).otherwise(F.lit(0))
+    return filled.select(*keys, F.last_day("each").alias("month_end"), revenue.cast("double").alias("revenue"))
 
 
 def seasonality(ledger: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

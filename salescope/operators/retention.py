@@ -171,8 +171,8 @@ def monthly_at_risk_history(ledger: DataFrame, threshold: float = RISK_THRESHOLD
     the month's end (rows before the next month, snapshot = their latest ts plus a day),
     with its customer count, at-risk count and the exact spend of the at-risk customers.
 
-    Each customer's state is carried month by month from their first month with a running
-    window per customer (one row per customer and month), so the whole history costs one
+    Each customer's state is carried over the months with sales from their first one, with a
+    running window per customer (one row per customer and such month), so the whole history costs one
     pass instead of one profile per month. Per-month scalars (latest sale, stalest
     customer) form a table bounded by the number of months and are broadcast.
     """
@@ -185,15 +185,13 @@ def monthly_at_risk_history(ledger: DataFrame, threshold: float = RISK_THRESHOLD
     )
     per_cm = per_all.where(F.col("customer").isNotNull())
     by_month = per_all.groupBy("month").agg(F.max("last_in_month").alias("latest_in_month"))
-    span = by_month.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
-    hi = span.select("hi").scalar()
-    months = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    sale_months = by_month.agg(F.collect_list("month").alias("months")).scalar()
     upto = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    latest = months.join(by_month, "month", "left").select(
+    latest = by_month.select(
         "month", (F.max("latest_in_month").over(upto) + F.expr("INTERVAL 1 DAY")).alias("snapshot")
     )
     firsts = per_cm.groupBy("customer").agg(F.min("month").alias("first"))
-    grid = firsts.select("customer", F.explode(F.sequence("first", hi, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    grid = firsts.withColumn("months", sale_months).select("customer", F.explode(F.filter("months", lambda m: m >= F.col("first"))).alias("month"))
     running = Window.partitionBy("customer").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     state = grid.join(per_cm, ["customer", "month"], "left").select(
         "customer", "month",
@@ -211,8 +209,11 @@ def monthly_at_risk_history(ledger: DataFrame, threshold: float = RISK_THRESHOLD
         F.count_if(risky).alias("high_risk_count"),
         F.sum(F.when(risky, F.col("ltv_exact"))).alias("at_risk_exact"),
     )
-    return months.join(counts, "month", "left").select(
-        F.last_day("month").alias("month_end"),
+    # a month without sales has the figures of the month before it
+    until = F.coalesce(F.add_months(F.lead("month").over(Window.orderBy("month")), -1), F.col("month"))
+    known = by_month.select("month", until.alias("until")).join(counts, "month", "left")
+    return known.withColumn("each", F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH")))).select(
+        F.last_day("each").alias("month_end"),
         F.coalesce(F.col("customer_count"), F.lit(0)).cast("long").alias("customer_count"),
         F.coalesce(F.col("high_risk_count"), F.lit(0)).cast("long").alias("high_risk_count"),
         F.coalesce(F.col("at_risk_exact"), F.lit(0)).cast("double").alias("revenue_at_risk"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from salescope.functions.parsing import is_missing, parse_amount, parse_invoice_date
 from salescope.sources.schemas import INVOICE_LINE_COLUMNS, INVOICE_UPLOADS
@@ -46,6 +47,13 @@ def _batches(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName()[len("batch="):] for s in fs.listStatus(hpath) if s.getPath().getName().startswith("batch=")]
 
 
+def _stored(spark: SparkSession, ledger_path: str) -> DataFrame:
+    """The ledger table with its partition columns, read with a declared schema: batch labels stay
+    text, and a ledger of empty batches can be read."""
+    fields = [*INVOICE_UPLOADS.fields, StructField("line_year", IntegerType()), StructField("batch", StringType())]
+    return spark.read.schema(StructType(fields)).parquet(ledger_path)
+
+
 def merge_uploads(spark: SparkSession, uploads: DataFrame, ledger_path: str, batch: str) -> None:
     """Upsert uploads into the persistent ledger table at ``ledger_path``.
 
@@ -60,8 +68,8 @@ def merge_uploads(spark: SparkSession, uploads: DataFrame, ledger_path: str, bat
     if earlier:
         years = [r[0] for r in candidates.select("line_year").distinct().collect()]
         existing = (
-            spark.read.parquet(ledger_path)
-            .where(F.col("batch").cast("string").isin(earlier) & F.col("line_year").isin(years))
+            _stored(spark, ledger_path)
+            .where(F.col("batch").isin(earlier) & F.col("line_year").isin(years))
         )
         candidates = new_lines(candidates, existing)
     candidates.write.mode("overwrite").partitionBy("line_year").parquet(f"{ledger_path}/batch={batch}")
@@ -69,7 +77,7 @@ def merge_uploads(spark: SparkSession, uploads: DataFrame, ledger_path: str, bat
 
 def read_merged_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
     """The merged ledger's lines, without the storage partition columns."""
-    return spark.read.parquet(ledger_path).select(*[f.name for f in INVOICE_UPLOADS.fields])
+    return _stored(spark, ledger_path).select(*[f.name for f in INVOICE_UPLOADS.fields])
 
 
 def upload_quality_counts(uploads: DataFrame, upload_log: DataFrame) -> DataFrame:

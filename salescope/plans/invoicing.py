@@ -62,7 +62,7 @@ FROM order_lines o LEFT JOIN sku_catalog c ON c.SKU_ID = o.SKU_ID"""
 
 _PRICED = """WITH d AS (SELECT DISTINCT * FROM order_lines),
 p AS (SELECT d.*, c.Product_Category, c.List_Price, c.SKU_ID IS NOT NULL AS known,
-  (CASE WHEN d.Quantity > 50 THEN c.List_Price * 0.9 ELSE c.List_Price END)::DECIMAL(15,3) AS unit_price
+  (CASE WHEN d.Quantity > 50 THEN c.List_Price * 0.9 WHEN d.Quantity IS NOT NULL THEN c.List_Price END)::DECIMAL(15,3) AS unit_price
   FROM d LEFT JOIN sku_catalog c ON c.SKU_ID = d.SKU_ID),
 q AS (SELECT *, round(Quantity * unit_price, 2)::DECIMAL(18,2) AS line_total,
   CASE WHEN Order_Date IS NULL THEN 'missing_date' WHEN SKU_ID IS NULL OR NOT known THEN 'unknown_sku'
