@@ -78,10 +78,7 @@ def repeated_words(words: Column) -> Column:
 
     The runs are sorted by hash with their places, so equal runs are neighbours; the places of
     repeated runs, sorted again, each cover three words less those the next one covers too."""
-    runs = F.transform(
-        F.sequence(F.lit(0), F.size(words) - 3),
-        lambda i: F.struct(F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("run"), i.alias("at")),
-    )
+    runs = F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)))
 
     def places(runs: Column) -> Column:
         def twin(i: Column, j: Column) -> Column:
@@ -93,8 +90,13 @@ def repeated_words(words: Column) -> Column:
         spans = F.transform(at, lambda p, i: F.least(F.coalesce(F.get(at, i + 1) - p, F.lit(3)), F.lit(3)))
         return F.aggregate(spans, F.lit(0).cast("long"), lambda total, n: total + n)
 
-    found = let(let(F.sort_array(runs), places), covered)
-    return F.when(F.size(words) < 3, F.lit(0).cast("long")).otherwise(found)
+    def found(runs: Column) -> Column:
+        placed = F.sort_array(F.transform(runs, lambda run, i: F.struct(run.alias("run"), i.alias("at"))))
+        # most texts repeat no run, which a set tells without sorting
+        return F.when(F.size(F.array_distinct(runs)) == F.size(runs), none).otherwise(let(let(placed, places), covered))
+
+    none = F.lit(0).cast("long")
+    return F.when(F.size(words) < 3, none).otherwise(let(runs, found))
 
 
 def measured(docs: DataFrame) -> DataFrame:
