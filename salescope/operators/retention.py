@@ -9,6 +9,8 @@ algebraic (max, count, sum), so a hot customer is combined map-side before the s
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,9 +24,10 @@ URGENT_THRESHOLD = 80.0
 PROFILE_COLUMNS = ["customer", "recency_days", "frequency_count", "total_ltv", "avg_order_value", "churn_risk_score"]
 
 
-def customer_totals(ledger: DataFrame) -> DataFrame:
-    """Per customer, the null customer included: latest sale, row count and exact spend."""
-    return ledger.groupBy("customer").agg(
+def customer_totals(ledger: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Per customer, the null customer included: latest sale, row count and exact spend; split by
+    the columns ``within`` if given."""
+    return ledger.groupBy(*within, "customer").agg(
         F.max("ts").alias("last_ts"),
         F.count(F.lit(1)).alias("frequency_count"),
         F.sum("amount").alias("ltv_exact"),
@@ -38,7 +41,7 @@ def snapshot_date(ledger: DataFrame) -> DataFrame:
     )
 
 
-def score_totals(totals: DataFrame) -> DataFrame:
+def score_totals(totals: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Profile of every non-null customer from :func:`customer_totals` rows.
 
     Keeps ``ltv_exact`` (the decimal sum) beside the output columns so that totals over
@@ -56,6 +59,7 @@ def score_totals(totals: DataFrame) -> DataFrame:
     b = bounds.scalar()
     recency = F.timestamp_diff("DAY", F.col("last_ts"), b.getField("snapshot"))
     return totals.where(F.col("customer").isNotNull()).select(
+        *within,
         "customer",
         recency.alias("recency_days"),
         "frequency_count",
@@ -77,6 +81,13 @@ def customer_profile(ledger: DataFrame, store: bool = True) -> DataFrame:
     return score_totals(materialize(totals, "customer_totals") if store else totals)
 
 
+def customer_rfm_within(ledger: DataFrame, column: str) -> DataFrame:
+    """The customer profile split by a column of the ledger, nulls included. All parts share the
+    ledger's snapshot and the largest recency of any part."""
+    totals = materialize(customer_totals(ledger, [column]), "customer_totals")
+    return score_totals(totals, [column]).select(column, *PROFILE_COLUMNS)
+
+
 def customer_rfm(ledger: DataFrame, store: bool = True) -> DataFrame:
     """Per customer: whole 24-hour periods since the last sale up to the snapshot (at
     least 1), row count, lifetime spend, mean line amount and the churn risk score, which

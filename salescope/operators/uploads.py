@@ -13,6 +13,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from salescope.functions.parsing import is_missing, parse_amount, parse_invoice_date
 from salescope.sources.schemas import INVOICE_LINE_COLUMNS, INVOICE_UPLOADS
+from salescope.sources.storage import materialize
 
 
 def first_delivery(uploads: DataFrame, line_columns=INVOICE_LINE_COLUMNS) -> DataFrame:
@@ -94,3 +95,29 @@ def upload_quality_counts(uploads: DataFrame, upload_log: DataFrame) -> DataFram
     return upload_log.select("Upload_ID", "Uploaded_At", "File_Name").join(counts, "Upload_ID", "left").select(
         "Upload_ID", "Uploaded_At", "File_Name", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols]
     )
+
+
+PAYMENT_TERMS = ("Net30", "Net60", "Due on receipt")
+
+
+def payment_terms_mix(ledger: DataFrame) -> DataFrame:
+    """Per calendar month and payment terms: distinct invoices and exact revenue, each with its share
+    of the month. Notes other than the usual terms count as ``other``, missing terms as null.
+
+    An invoice is counted by first reducing the ledger to one row per month, terms and invoice, so no
+    task holds the invoices of a whole month."""
+    text = F.col("Payment_Terms")
+    terms = F.when(is_missing(text), F.lit(None)).when(text.isin(*PAYMENT_TERMS), text).otherwise("other")
+    month = F.last_day(F.col("ts").cast("date"))
+    invoices = ledger.groupBy(month.alias("month_end"), "Invoice_ID", terms.alias("terms")).agg(F.sum("amount").alias("spent"))
+    invoices = materialize(invoices, "invoice_terms")
+    by_terms = invoices.groupBy("month_end", "terms").agg(F.count("Invoice_ID").alias("invoice_count"), F.sum("spent").alias("spent"))
+    by_month = invoices.groupBy("month_end", "Invoice_ID").agg(F.sum("spent").alias("spent"))
+    by_month = by_month.groupBy("month_end").agg(F.count("Invoice_ID").alias("month_invoices"), F.sum("spent").alias("month_spent"))
+    whole = F.col("month_spent").cast("double")
+    return by_terms.join(by_month, "month_end").select(
+        "month_end", "terms", "invoice_count",
+        (F.col("invoice_count") / F.col("month_invoices")).alias("invoice_share"),
+        F.col("spent").cast("double").alias("revenue"),
+        F.when(whole != 0, F.col("spent").cast("double") / whole).alias("revenue_share"),
+    )

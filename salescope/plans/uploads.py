@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salescope.operators import retention as R
@@ -53,6 +54,18 @@ def customer_rfm_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.customer_rfm(invoice_ledger_from(distinct))
 
 
+def customer_rfm_by_upload_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer profile split by the channel through which the upload came."""
+    sources = read_table(spark, data_dir, "upload_log").select("Upload_ID", F.col("Source").alias("source"))
+    return R.customer_rfm_within(invoice_ledger(spark, data_dir).join(sources, "Upload_ID", "left"), "source")
+
+
+def invoice_payment_terms_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of invoices and revenue by payment terms in each month."""
+    ledger = invoice_ledger(spark, data_dir, keep=("Invoice_ID", "Payment_Terms"), amount="Total_Revenue")
+    return U.payment_terms_mix(ledger)
+
+
 def monthly_at_risk_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """At-risk customers and their revenue as seen at the end of each month."""
     return R.monthly_at_risk_history(invoice_ledger(spark, data_dir))

@@ -68,3 +68,20 @@ def test_merge_after_an_empty_batch_and_with_zero_in_labels(spark, scratch):
     for batch, rows in (("00", empty), ("01", lines), ("02", lines)):
         uploads.merge_uploads(spark, rows, f"{scratch}/merged", batch)
     assert uploads.read_merged_ledger(spark, f"{scratch}/merged").count() == 1
+
+
+def test_payment_terms_mix(spark):
+    rows = [("2024-01-01", "I1", "Net30", "5"), ("2024-01-01", "I1", "Net30", "5"), ("2024-01-02", "I2", "call me", "10"),
+            ("2024-01-02", "I2", "NA", "20"), ("2024-02-02", "I3", None, "0")]
+    table = spark.createDataFrame([(datetime.fromisoformat(t), i, p, Decimal(a)) for t, i, p, a in rows],
+                                  "ts timestamp_ntz, Invoice_ID string, Payment_Terms string, amount decimal(28,6)")
+    found = {tuple(r)[1:] for r in uploads.payment_terms_mix(table).collect()}
+    assert found == {("Net30", 1, 0.5, 10.0, 0.25), ("other", 1, 0.5, 10.0, 0.25), (None, 1, 0.5, 20.0, 0.5), (None, 1, 1.0, 0.0, None)}
+
+
+def test_profile_split_by_source(spark):
+    rows = ledger(spark, ("2024-01-01", "a", "p", "1"), ("2024-01-10", "a", "p", "2"), ("2024-01-11", "b", "p", "3"))
+    split = rows.withColumn("source", F.when(F.col("amount") < 3, F.concat(F.lit("s"), F.day("ts"))))
+    found = {(r.source, r.customer, r.recency_days, r.churn_risk_score) for r in retention.customer_rfm_within(split, "source").collect()}
+    assert {x[:3] for x in found} == {("s1", "a", 11), ("s10", "a", 2), (None, "b", 1)}
+    assert max(x[3] for x in found) == 100.0
