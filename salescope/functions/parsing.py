@@ -6,6 +6,8 @@ failing the job under ANSI mode, and everything stays inside whole-stage codegen
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -87,6 +89,12 @@ def parse_invoice_date(c: Column | str) -> Column:
     return F.when(t.contains("/"), us).otherwise(iso)
 
 
+def date_parser(formats: Sequence[str]) -> Callable[[Column | str], Column]:
+    """A parser of dates written in any of ``formats`` (Spark datetime patterns such as
+    ``d-M-yyyy`` or ``dd.MM.yyyy HH:mm``): the first that fits counts, else the date is null."""
+    return lambda c: F.coalesce(*[_ts(null_missing(c), f) for f in formats])
+
+
 def parse_till_time(c: Column | str) -> Column:
     """Till sale times: ``yyyy-MM-dd HH:mm:ss``; ``yyyy-MM-ddTHH:mm:ss`` with an optional
     ``Z``, ``+hh:mm`` or ``-hh:mm`` suffix that is ignored (wall-clock time is kept);

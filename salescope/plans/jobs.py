@@ -8,18 +8,21 @@ Every write replaces earlier output at the same path, so a rerun never appends.
 from __future__ import annotations
 
 import warnings
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salescope.functions.display import REPORT_FLAGS
+from salescope.functions.parsing import date_parser, parse_invoice_date
 from salescope.operators import cross_sell as X
 from salescope.operators import forecast as FC
 from salescope.operators import projections as P
 from salescope.operators import retention as R
-from salescope.sources.roles import Roles, bind_roles
 from salescope.operators.ledger import clean_ledger
+from salescope.sources.csv_files import read_sales_csv
+from salescope.sources.roles import bind_roles
 
 AUDIT_COLUMNS = [
     ("section", "string"), ("rank", "int"), ("customer", "string"), ("total_ltv", "double"),
@@ -67,15 +70,6 @@ def retention_audit(spark: SparkSession, ledger: DataFrame, out_dir: str, thresh
     return out
 
 
-def run_retention_audit(spark: SparkSession, raw: DataFrame, out_dir: str, roles: Roles | None = None,
-                        keep=(), time_parser=None) -> DataFrame:
-    """The whole retention audit of a raw sales table (roles by header unless given)."""
-    bound = roles or bind_roles(raw.columns)
-    kwargs = {"time_parser": time_parser} if time_parser else {}
-    ledger = write_ledger(spark, clean_ledger(raw, bound, keep=keep, **kwargs), out_dir)
-    return retention_audit(spark, ledger, out_dir)
-
-
 def projections(spark: SparkSession, ledger: DataFrame, out_dir: str) -> DataFrame:
     """Monthly series, seasonal profile, extremes and forecast of one ledger, each written
     as a report table and returned as their union tagged by ``section``."""
@@ -140,3 +134,31 @@ def growth_summary(spark: SparkSession, ledger: DataFrame) -> DataFrame:
         ("forecast", "forecast_month"), ("forecast", "forecast"), ("extremes", "peak_month"), ("extremes", "lean_month"),
     ]
     return spark.range(1).select(*[values[part].getField(field).alias(field) for part, field in fields])
+
+
+def analyze_csv(
+    spark: SparkSession,
+    path: str,
+    out_dir: str,
+    date_formats: Sequence[str] = (),
+    multi_line: bool = True,
+    **columns: str | None,
+) -> dict[str, DataFrame]:
+    """All three analyses of any sales CSV (a file or a folder of part files): the clean
+    ledger is written to ``out_dir/ledger`` and the report tables of each analysis to
+    ``out_dir/retention``, ``out_dir/cross_sell`` and ``out_dir/projections``, from which the
+    returned tables are read.
+
+    ``columns`` names the column of a role (``date``, ``customer``, ``amount``, ``product``)
+    where its header text does not tell. ``date_formats`` lists how dates are written
+    (see :func:`~salescope.functions.parsing.date_parser`); without it ISO and
+    month-first dates are read."""
+    raw = read_sales_csv(spark, path, infer_types=False, multi_line=multi_line)
+    roles = bind_roles(raw.columns, **columns)
+    parser = date_parser(date_formats) if date_formats else parse_invoice_date
+    ledger = write_ledger(spark, clean_ledger(raw, roles, time_parser=parser), out_dir)
+    return {
+        "retention": retention_audit(spark, ledger, f"{out_dir}/retention"),
+        "cross_sell": cross_sell(spark, ledger, f"{out_dir}/cross_sell", has_product=roles.product is not None),
+        "projections": projections(spark, ledger, f"{out_dir}/projections"),
+    }

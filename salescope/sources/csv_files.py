@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salescope.functions.parsing import null_missing
+from salescope.operators.ledger import q
 from salescope.operators.ranking import with_position
 
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
@@ -30,21 +31,40 @@ _EXACT = {
 
 def _null_tokens(df: DataFrame) -> DataFrame:
     return df.select(*[
-        null_missing(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`")
+        null_missing(q(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else q(f.name)
         for f in df.schema.fields
     ])
 
 
-def read_sales_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+def read_sales_csv(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | str | None = None,
+    infer_types: bool = True,
+    multi_line: bool = True,
+) -> DataFrame:
     """Read every part file of a CSV folder (or one file) with a header row.
 
     With a schema the columns are typed as declared (the production path: no extra pass
-    over the data); without one, types are inferred. Text cells equal to a missing-value
-    token become null; other text is kept exactly, blanks included.
+    over the data) and found by name, so their order in the file is free; a declared column
+    that the header lacks is an error, and so is a part file whose header differs from the
+    others. Without a schema types are inferred, or every column is text if ``infer_types``
+    is false. Text cells equal to a missing-value token become null; other text is kept
+    exactly, blanks included.
+
+    A file is read by one task, because a quoted field may hold line breaks. Where none
+    does, turn ``multi_line`` off and large files are split.
     """
-    reader = spark.read.options(multiLine=True, **_EXACT)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return _null_tokens(reader.csv(path))
+    reader = spark.read.options(multiLine=multi_line, enforceSchema=False, **_EXACT)
+    if schema is None:
+        return _null_tokens(reader.option("inferSchema", infer_types).csv(path))
+    declared = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    header = reader.csv(path).columns
+    missing = [name for name in declared.names if name not in header]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}; its header is {', '.join(header)}")
+    in_file = T.StructType([declared[name] if name in declared.names else T.StructField(name, T.StringType()) for name in header])
+    return _null_tokens(reader.schema(in_file).csv(path).select(*[q(name) for name in declared.names]))
 
 
 def write_sorted_csv(df: DataFrame, path: str, order: Sequence[Column], timestamp_format: str = TIMESTAMP_TEXT) -> None:
