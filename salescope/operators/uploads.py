@@ -55,17 +55,21 @@ def _stored(spark: SparkSession, ledger_path: str) -> DataFrame:
     return spark.read.schema(StructType(fields)).parquet(ledger_path)
 
 
-def merge_uploads(spark: SparkSession, uploads: DataFrame, ledger_path: str, batch: str) -> None:
+def merge_uploads(spark: SparkSession, uploads: DataFrame, ledger_path: str, batch: str | None = None) -> None:
     """Upsert uploads into the persistent ledger table at ``ledger_path``.
 
     The table is partitioned by batch and line year. The distinct lines of ``uploads``
     that no earlier batch holds are written as partition ``batch=<batch>``; only the
     line-year partitions present in the upload are read to find the lines already there
     (Spark prunes the others). Merging an upload again appends nothing, and re-running a
-    batch replaces only its own partition, so a retried merge never doubles a line.
+    batch replaces only its own partition, so a retried merge never doubles a line. Without
+    a label the batch gets a new number, and nothing stored is rewritten.
     """
+    stored = _batches(spark, ledger_path)
+    if batch is None:
+        batch = str(max((int(b) for b in stored if b.isdecimal()), default=0) + 1)
     candidates = first_delivery(uploads).withColumn("line_year", line_year())
-    earlier = [b for b in _batches(spark, ledger_path) if b != batch]
+    earlier = [b for b in stored if b != batch]
     if earlier:
         years = [r[0] for r in candidates.select("line_year").distinct().collect()]
         existing = (

@@ -43,8 +43,8 @@ def ledger_merge_new_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     the query again merges into the same ledger and changes nothing."""
     uploads = read_table(spark, data_dir, "invoice_uploads")
     path = job_folder(spark, "merged_ledger", data_dir)
-    U.merge_uploads(spark, uploads, path, "1")
-    U.merge_uploads(spark, uploads, path, "2")
+    U.merge_uploads(spark, uploads, path)
+    U.merge_uploads(spark, uploads, path)
     return U.read_merged_ledger(spark, path)
 
 

@@ -36,18 +36,31 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def _versions(spark: SparkSession, path: str, complete: bool) -> list[int]:
+    """Numbers of the versions under ``path``; with ``complete`` only of those fully written."""
+    hpath, fs = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    folders = [st.getPath() for st in fs.listStatus(hpath) if st.getPath().getName().startswith("v=")]
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return [int(f.getName()[2:]) for f in folders if not complete or fs.exists(marker(f, "_SUCCESS"))]
+
+
 class _Publisher:
-    """Publishes a result table as numbered versions ``<path>/v=<batch_id>``: a version is
+    """Publishes a result table as numbered versions ``<path>/v=<number>``: a version is
     complete once its ``_SUCCESS`` marker exists, so readers never see a half-written
-    table. Versions this publisher wrote before the previous one are removed."""
+    table. Numbers go on from the highest in the folder, so a restarted job, even one with
+    a new checkpoint, publishes what readers see next. Versions this publisher wrote before
+    the previous one are removed."""
 
     def __init__(self, path: str):
         self.path = path
         self.written: list[int] = []
 
-    def __call__(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
-        self.written.append(batch_id)
+    def __call__(self, df: DataFrame) -> None:
+        version = max(_versions(df.sparkSession, self.path, complete=False), default=-1) + 1
+        df.write.parquet(f"{self.path}/v={version}")
+        self.written.append(version)
         while len(self.written) > 2:
             old = self.written.pop(0)
             hpath, fs = _fs(df.sparkSession, f"{self.path}/v={old}")
@@ -56,11 +69,7 @@ class _Publisher:
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame:
     """The newest complete version of a table published by a streaming job."""
-    hpath, fs = _fs(spark, path)
-    versions = [
-        int(st.getPath().getName()[2:]) for st in fs.listStatus(hpath)
-        if st.getPath().getName().startswith("v=") and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-    ]
+    versions = _versions(spark, path, complete=True)
     if not versions:
         raise FileNotFoundError(f"no complete version under {path}")
     return spark.read.parquet(f"{path}/v={max(versions)}")
@@ -130,7 +139,7 @@ def live_monthly_revenue(stream: DataFrame, out_dir: str, checkpoint: str, until
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(F.col("month").cast("timestamp_ntz").alias("ts"), "amount")
-        publish(P.monthly_revenue(rows), batch_id)
+        publish(P.monthly_revenue(rows))
 
     return _complete(sums, write, checkpoint, until_done)
 
@@ -145,7 +154,7 @@ def live_customer_rfm(stream: DataFrame, out_dir: str, checkpoint: str, until_do
     publish = _Publisher(f"{out_dir}/profile")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        publish(R.score_totals(batch).select(*R.PROFILE_COLUMNS), batch_id)
+        publish(R.score_totals(batch).select(*R.PROFILE_COLUMNS))
 
     return _complete(totals, write, checkpoint, until_done)
 
@@ -162,7 +171,7 @@ def live_cross_sell(stream: DataFrame, out_dir: str, checkpoint: str, until_done
     def write(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy("product").agg(F.sum("lines").alias("line_count"))
         job = X.CrossSell(batch, n=n, line_counts=counts, masks_from=batch)
-        publish(job.opportunities(), batch_id)
+        publish(job.opportunities())
         # The batch's intermediates are no longer read once its result is published.
         job.release()
 

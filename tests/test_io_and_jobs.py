@@ -87,6 +87,20 @@ def test_merge_is_idempotent(spark, scratch):
     assert len(merged) == 4 and {r.Upload_ID for r in merged} == {1}
 
 
+def test_merging_again_rewrites_nothing(spark, scratch):
+    uploads = spark.createDataFrame(ODD_LINES, INVOICE_UPLOADS)
+    path = os.path.join(scratch, "merged")
+
+    def files():
+        return {os.path.join(folder, f): os.stat(os.path.join(folder, f)).st_mtime_ns for folder, _, names in os.walk(path) for f in names if f.endswith(".parquet")}
+
+    U.merge_uploads(spark, uploads, path)
+    first = files()
+    U.merge_uploads(spark, uploads, path)
+    assert first and files() == first
+    assert U.read_merged_ledger(spark, path).count() == 4
+
+
 def test_rerun_replaces_reports(spark, scratch):
     raw = spark.createDataFrame(ODD_LINES, INVOICE_UPLOADS)
     ledger = J.write_ledger(spark, invoice_ledger_from(raw), scratch)

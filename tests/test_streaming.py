@@ -74,3 +74,16 @@ def test_live_profile(spark, run_twice):
     assert same(S.read_latest(spark, f"{out}/profile"), R.customer_rfm(invoice_ledger_from(table), store=False))
     versions = [n for n in os.listdir(f"{out}/profile") if n.startswith("v=")]
     assert len(versions) <= 4
+
+
+def test_new_checkpoint_publishes_what_readers_see(spark, scratch):
+    rows = made_up_uploads()
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    land(spark, rows, landing, [1, 2, 3])
+    S.live_monthly_revenue(S.upload_stream(spark, landing + "/upload=*"), out, f"{scratch}/first")
+    before = S.read_latest(spark, f"{out}/monthly").agg({"revenue": "sum"}).first()[0]
+    land(spark, rows, landing, [4])
+    S.live_monthly_revenue(S.upload_stream(spark, landing + "/upload=*", files_per_batch=4), out, f"{scratch}/second")
+    table = spark.createDataFrame([r for r in rows if r[9] <= 4], INVOICE_UPLOADS)
+    after = S.read_latest(spark, f"{out}/monthly").agg({"revenue": "sum"}).first()[0]
+    assert before < after == float(invoice_ledger_from(table).agg({"amount": "sum"}).first()[0])
