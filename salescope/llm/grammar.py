@@ -64,16 +64,25 @@ class Grammar:
         return cls(first, pairs[: len(sizes)], pairs[len(sizes) :], sizes, np.frombuffer(symbols, kind))
 
 
-def _frequent_pairs(pairs: np.ndarray, room: int) -> np.ndarray:
-    """The pairs that occur often, sorted: at most ``room``, the most frequent ones. Bins of
-    hashed pairs leave out most rare pairs before the rest is counted exactly."""
-    bins = ((pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
+def _bins(pairs: np.ndarray) -> np.ndarray:
+    return ((pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
+
+
+def _frequent_pairs(pairs: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that occur often, sorted, at most ``room`` of them and the most frequent ones, and
+    for every place in ``pairs`` the number of the only one that can stand there.
+
+    Bins of hashed pairs leave out most rare pairs before the rest is counted exactly. Of frequent
+    pairs in one bin the last is found now, the others in later rounds."""
+    bins = _bins(pairs)
     often = pairs[np.bincount(bins, minlength=BINS)[bins] >= MIN_PAIRS]
     found, counts = np.unique(often, return_counts=True)
     found, counts = found[counts >= MIN_PAIRS], counts[counts >= MIN_PAIRS]
     if len(found) > room:
         found = np.sort(found[np.argsort(-counts, kind="stable")[:room]])
-    return found
+    number = np.zeros(BINS, np.int32)
+    number[_bins(found)] = np.arange(len(found))
+    return found, number[bins]
 
 
 def compress(ids: np.ndarray, first: int, room: int | None = None) -> Grammar:
@@ -84,11 +93,9 @@ def compress(ids: np.ndarray, first: int, room: int | None = None) -> Grammar:
     left, right, sizes = (np.zeros(0, np.int64) for _ in range(3))
     while len(symbols) > 1 and len(left) < room:
         pairs = symbols[:-1] << 32 | symbols[1:]
-        found = _frequent_pairs(pairs, (room - len(left) + 1) // 2)
+        found, at = _frequent_pairs(pairs, (room - len(left) + 1) // 2)
         if not len(found):
             break
-        at = np.searchsorted(found, pairs)
-        at[at == len(found)] = 0
         hit = found[at] == pairs
         place = np.arange(len(hit))
         start = np.maximum.accumulate(np.where(hit, 0, place + 1))
