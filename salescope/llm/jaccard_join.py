@@ -127,12 +127,13 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def linked(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``hash`` of the text, ``n_shingles`` and ``component_id`` of every row of ``docs``
-    (``doc_id``, ``text``).
+    """``doc_id``, ``hash`` of the text, ``n_shingles``, ``component`` and ``component_id`` of every
+    row of ``docs`` (``doc_id``, ``text``).
 
-    A component has the smallest ``doc_id`` of its rows. A text without words is linked with
-    nothing and has its own id. Rows without an id take part; a component of such rows alone has
-    no id."""
+    ``component`` is unique to a component. Its ``component_id`` is the smallest ``doc_id`` of its
+    rows, which others share if ids repeat. A text without words is linked with nothing: it has
+    its own id and no ``component``. Rows without an id take part; a component of such rows alone
+    has no id."""
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("hash"))
     described = materialize(texts.mapInArrow(_described, "doc_id long, hash long, n long, node binary, pages array<long>"), "shingle-pages")
     rows = described.filter("n > 0")
@@ -160,10 +161,10 @@ def linked(docs: DataFrame) -> DataFrame:
     named = classes.select("node", "least_id").join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))
     named = materialize(named, "class-components")
     ids = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    named = named.join(ids, "component").select(F.col("node").alias("class"), "component_id")
+    named = named.join(ids, "component").select(F.col("node").alias("class"), "component", "component_id")
     whole = described.join(named, F.col("node") == F.col("class"), "left")
     own = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return whole.select("doc_id", "hash", F.col("n").alias("n_shingles"), own.alias("component_id"))
+    return whole.select("doc_id", "hash", F.col("n").alias("n_shingles"), "component", own.alias("component_id"))
 
 
 def _unsettled(shared: DataFrame, links: DataFrame) -> DataFrame:
@@ -200,9 +201,10 @@ def _searched(members: DataFrame, sets: DataFrame) -> DataFrame:
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each component: the one with the smallest id, then text hash. Of
-    the texts without words only rows that repeat an id go."""
+    the texts without words only rows that repeat both id and text go."""
     found = linked(docs)
-    keepers = found.groupBy("component_id", (F.col("n_shingles") > 0).alias("words")).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "hash")).alias("keeper"))
+    alone = F.when(F.col("component").isNull(), F.struct("doc_id", "hash"))
+    keepers = found.groupBy("component", alone.alias("alone")).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "hash")).alias("keeper"))
     chosen = keepers.select(F.col("keeper.doc_id").alias("id"), F.coalesce("keeper.hash", F.lit(0)).alias("of"))
     rows = packed(docs, doc_id=F.col("doc_id"), hash=F.coalesce(F.xxhash64("text"), F.lit(0)))
     kept = rows.join(chosen, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("of")), "left_semi")

@@ -56,6 +56,14 @@ def test_near_copies(odd, nothing):
     assert jaccard_join.linked(nothing).isEmpty()
 
 
+def test_different_texts_with_null_or_equal_ids_stay(spark):
+    texts = {None: ["one text about ships", "another on gardens", "", " "], 5: ["a third names rivers", "the fourth is on bread"]}
+    rows = [(i, text) for i, own in texts.items() for text in own]
+    docs = spark.createDataFrame([*rows, (None, texts[None][0]), (6, texts[5][1])], "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in jaccard_join.without_near_copies(docs).collect()]
+    assert sorted(kept, key=str) == sorted(rows, key=str)
+
+
 def test_passage_in_the_middle_of_lines(spark):
     rng = np.random.default_rng(1)
     text = lambda n: " ".join(f"w{i}" for i in rng.integers(0, 10**6, n))
