@@ -18,12 +18,30 @@ ROUNDS = 6
 
 EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}(?![0-9.]*\d)"
-DATE = r"\d{4}-\d{2}-\d{2}(?!\d)"
+DATE = r"(?:\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{1,2}(?:/\d{1,2}/|\.\d{1,2}\.|-\d{1,2}-)\d{4})(?!\d)"
 NATIONAL_ID = r"\d{3}-\d{2}-\d{4}(?!\d)"
 CARD = r"\d(?:[ -]?\d){12,18}(?!\d)"
-PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){3,5}(?!\d)"
-ACCESS_KEY = r"(?:AKIA|ASIA)[0-9A-Z]{16}(?![0-9A-Za-z])|[0-9a-f]{32,64}(?![0-9A-Za-z])"
-SECRET = r"(?i:password|passwd|pwd|secret|token|api_?key)[=:][^\x20\x09-\x0D]+"
+#: With a country code in any grouping, or as written in North America, France, Spain, and after an
+#: area code in Germany and Britain.
+PHONE = (
+    r"(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+    r"|\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ ./-]?\d){6,13}"
+    r"|0[1-9](?:[ .-]?\d{2}){4}"
+    r"|[6-9]\d{2}[ -](?:\d{3}[ -]\d{3}|\d{2}[ -]\d{2}[ -]\d{2})|9\d[ -]\d{3}[ -]\d{2}[ -]\d{2}"
+    r"|(?:\(0\d{1,5}\) ?|0[1-9]\d{1,4}(?: ?/ ?|[ -]))\d{2,4}(?:[ -]?\d{2,4}){1,3}|01[5-7]\d{8,9})(?!\d)"
+)
+#: What stays of a telephone number. "+33 6 12 34 56 78" and "06 12 34 56 78" keep their 6, so that the
+#: rest is the same.
+PHONE_HEAD = r"^(?:\+\d{1,3}[ .-]?(?:\(0\) ?)?(?:\d(?=[ .-]))?|0\d(?=(?:[ .-]?\d{2}){4}$)|\(?0)?"
+HEX_KEY = r"(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])"
+ACCESS_KEY = r"(?:AKIA|ASIA)[0-9A-Z]{16}(?![0-9A-Za-z])|" + HEX_KEY
+#: The name of a secret up to its value. Behind a blank, "secret" and "token" are often plain words,
+#: so there their value is in quotes or has a digit.
+SECRET_NAME = r"(?i:password|passwd|passwort|pwd|api_?key|secret|token)[\x22']?[ \t]*[=:][ \t]*"
+SECRET = (
+    r"(?:(?i:password|passwd|passwort|pwd|api_?key)[\x22']?[ \t]*[=:][ \t]*|(?i:secret|token)(?:[=:]|[\x22']?[ \t]*[=:][ \t]*(?=[\x22']|[^\x20\x09-\x0D\d]*\d)))"
+    r"(?:\x22[^\x22\r\n]+\x22|'[^'\r\n]+'|[^\x20\x09-\x0D]+)"
+)
 KINDS = (EMAIL, SECRET, ADDRESS, DATE, NATIONAL_ID, PHONE, CARD, ACCESS_KEY)
 #: Values begin where no letter or digit comes before.
 FOUND = r"(?<![A-Za-z0-9])(?:" + "|".join(KINDS) + ")"
@@ -43,18 +61,20 @@ def _other(symbols: Column, turn: int) -> Column:
     return F.array_join(F.filter(symbols, lambda _, i: i % 2 != turn % 2).cast("array<string>"), ",")
 
 
-def permuted(value: Column, key: str, narrow: bool = False) -> Column:
+def permuted(value: Column, key: str, narrow: bool = False, letters: Column | None = None) -> Column:
     """Every digit, small letter and capital of ``value`` is shifted within its kind by a keyed
     function of the other half of the characters, half by half. With ``narrow`` the digits 0 and 1
-    change among themselves, as telephone numbers do not begin with them."""
+    change among themselves, as telephone numbers do not begin with them. Only the first
+    ``letters`` letters of the alphabet are used, all 26 by default."""
+    letters = F.lit(26) if letters is None else letters
     chars = F.filter(F.split(value, ""), lambda c: c != "")
 
     def shifted(c: Column, by: Column) -> Column:
-        def within(first: str, size: int) -> Column:
-            return F.char(F.ascii(F.lit(first)) + F.pmod(F.ascii(c) - F.ascii(F.lit(first)) + by, F.lit(size)))
+        def within(first: str, size: Column) -> Column:
+            return F.char(F.ascii(F.lit(first)) + F.pmod(F.ascii(c) - F.ascii(F.lit(first)) + by, size))
 
-        digit = F.when(c < "2", within("0", 2)).otherwise(within("2", 8)) if narrow else within("0", 10)
-        return F.when(c.between("0", "9"), digit).when(c.between("a", "z"), within("a", 26)).when(c.between("A", "Z"), within("A", 26)).otherwise(c)
+        digit = F.when(c < "2", within("0", F.lit(2))).otherwise(within("2", F.lit(8))) if narrow else within("0", F.lit(10))
+        return F.when(c.between("0", "9"), digit).when(c.between("a", "z"), within("a", letters)).when(c.between("A", "Z"), within("A", letters)).otherwise(c)
 
     def round_of(turn: int):
         def shift(symbols: Column) -> Column:
@@ -105,26 +125,65 @@ def _card(value: Column, key: str) -> Column:
 
 #: Days from 1900-01-01 to 2099-12-31: 17 x 4297, the two halves of the network for dates.
 FIRST_DAY, HALVES = "1900-01-01", (17, 4297)
+#: More turns than any date needs: one in 13 dates is written like the rarest, such as 1/12/1985.
+MOST_TURNS = 400
 
 
 def _date(value: Column, key: str) -> Column:
-    """A calendar date of the 20th or 21st century turns into another one; others stay."""
+    """A calendar date of the 20th or 21st century turns into another one, written alike; others stay.
+
+    A date counts as day first if it can be read so, else as month first. The network is applied
+    until its date has the same digits per part and can be read in the same order only."""
     first = F.to_date(F.lit(FIRST_DAY))
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), first).cast("long")
-    halves = F.array(day % HALVES[0], F.floor(day / HALVES[0]))
+    plain = F.regexp_replace(value, "[^0-9]", "-")
 
-    def round_of(turn: int):
-        def shift(h: Column) -> Column:
-            own, other, size = F.get(h, F.lit(turn % 2)), F.get(h, F.lit(1 - turn % 2)), F.lit(HALVES[turn % 2])
-            new = (own + _keyed(key, size, F.lit(turn), other)) % size
-            return F.array(new, other) if turn % 2 == 0 else F.array(other, new)
+    def read(form: str) -> Column:
+        return F.datediff(F.try_to_date(plain, form), first).cast("long")
 
-        return shift
+    def permuted_day(day: Column) -> Column:
+        halves = F.array(day % HALVES[0], F.floor(day / HALVES[0]))
 
-    for turn in range(ROUNDS):
-        halves = let(halves, round_of(turn))
-    new = let(halves, lambda h: F.date_add(first, (F.get(h, F.lit(1)) * HALVES[0] + F.get(h, F.lit(0))).cast("int")).cast("string"))
-    return F.when(day.between(0, HALVES[0] * HALVES[1] - 1), new).otherwise(value)
+        def round_of(turn: int):
+            def shift(h: Column) -> Column:
+                own, other, size = F.get(h, F.lit(turn % 2)), F.get(h, F.lit(1 - turn % 2)), F.lit(HALVES[turn % 2])
+                new = (own + _keyed(key, size, F.lit(turn), other)) % size
+                return F.array(new, other) if turn % 2 == 0 else F.array(other, new)
+
+            return shift
+
+        for turn in range(ROUNDS):
+            halves = let(halves, round_of(turn))
+        return let(halves, lambda h: F.get(h, F.lit(1)) * HALVES[0] + F.get(h, F.lit(0)))
+
+    def written(day: Column, order: Column) -> Column:
+        date = F.date_add(first, day.cast("int"))
+        padded = plain.rlike("^[0-9]{2}-[0-9]{2}-")
+        return (
+            F.when(order == 0, F.date_format(date, "yyyy-MM-dd"))
+            .when(order == 1, F.when(padded, F.date_format(date, "dd-MM-yyyy")).otherwise(F.date_format(date, "d-M-yyyy")))
+            .otherwise(F.when(padded, F.date_format(date, "MM-dd-yyyy")).otherwise(F.date_format(date, "M-d-yyyy")))
+        )
+
+    def alike(day: Column, order: Column) -> Column:
+        shape = F.regexp_replace(written(day, order), "[0-9]", "9") == F.regexp_replace(plain, "[0-9]", "9")
+        return shape & ((order < 2) | (F.dayofmonth(F.date_add(first, day.cast("int"))) > 12))
+
+    def changed(found: Column) -> Column:
+        day, order = found["day"], found["order"]
+        start = F.struct(day.alias("day"), F.lit(False).alias("done"))
+
+        def again(state: Column, _: Column) -> Column:
+            return F.when(state["done"], state).otherwise(let(permuted_day(state["day"]), lambda new: F.struct(new.alias("day"), alike(new, order).alias("done"))))
+
+        new = let(F.aggregate(F.sequence(F.lit(1), F.lit(MOST_TURNS)), start, again), lambda state: written(state["day"], order))
+        mark = F.regexp_extract(value, "[^0-9]", 0)
+        return F.when(day.between(0, HALVES[0] * HALVES[1] - 1), F.replace(new, F.lit("-"), mark)).otherwise(value)
+
+    orders = [read("yyyy-M-d"), read("d-M-yyyy"), read("M-d-yyyy")]
+    year_first = plain.rlike("^[0-9]{4}")
+    found = F.when(year_first, F.struct(orders[0].alias("day"), F.lit(0).alias("order"))).otherwise(let(
+        orders[1], lambda day: F.when(day.isNotNull(), F.struct(day.alias("day"), F.lit(1).alias("order"))).otherwise(F.struct(orders[2].alias("day"), F.lit(2).alias("order")))))
+    return let(found, changed)
 
 
 def _address(value: Column, key: str) -> Column:
@@ -142,8 +201,8 @@ def _address(value: Column, key: str) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one found value. Country codes, the last part of a domain, the names before
-    secrets and the marks of access keys stay."""
+    """The pseudonym of one found value. Country codes, the first digits of national telephone
+    numbers, the last part of a domain, the names before secrets and the marks of access keys stay."""
     def after(pattern: str, change=lambda rest: permuted(rest, key)) -> Column:
         head = F.regexp_extract(value, pattern, 0)
         return F.concat(head, let(F.substring(value, F.length(head) + 1, F.length(value)), change))
@@ -151,16 +210,20 @@ def pseudonym(value: Column, key: str) -> Column:
     def number(rest: Column) -> Column:
         return let(permuted(_digits(rest), key, narrow=True), lambda digits: _written_like(rest, digits))
 
+    def access(rest: Column) -> Column:
+        end = F.regexp_extract(rest, r"[^A-Za-z0-9]*$", 0)
+        body = F.substring(rest, F.lit(1), F.length(rest) - F.length(end))
+        return F.concat(let(body, lambda b: permuted(b, key, letters=F.when(_is(b, HEX_KEY), 6).otherwise(26))), end)
+
     domain = F.regexp_extract(value, r"\.[^.]+$", 0)
     return (
         F.when(_is(value, EMAIL), F.concat(permuted(F.substring(value, F.lit(1), F.length(value) - F.length(domain)), key), domain))
-        .when(_is(value, SECRET), after(r"^[A-Za-z_]+[=:]"))
         .when(_is(value, ADDRESS), _address(value, key))
         .when(_is(value, DATE), _date(value, key))
         .when(_is(value, NATIONAL_ID), permuted(value, key))
-        .when(_is(value, PHONE), after(r"^(?:\+\d{1,3}[ .-]?)?", number))
+        .when(_is(value, PHONE), after(PHONE_HEAD, number))
         .when(_is(value, CARD), _card(value, key))
-        .otherwise(after(r"^(?:AKIA|ASIA)?"))
+        .otherwise(after(rf"^(?:{SECRET_NAME}[\x22']?)?(?:AKIA|ASIA)?", access))
     )
 
 

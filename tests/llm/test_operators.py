@@ -1,7 +1,7 @@
 """Corpus operators against brute force, round trips and held-out rows, on small made-up tables."""
 
 import re
-from datetime import date
+from datetime import date, datetime
 
 import numpy as np
 import pytest
@@ -85,6 +85,30 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert re.fullmatch(r"mail [a-z]\.[a-z]@[a-z]\.example", new[3]) and new[4] is None and new[5] == rows[4][1]
 
 
+def test_pseudonyms_of_national_formats(spark):
+    # All values are made up for the test.
+    key = "9233A8EC" * 5
+    values = [
+        "+33 6 12 34 56 78", "06 12 34 56 78", "030 1234567", "(030) 1234567", "0171/1234567", "612 34 56 78", "+44 (0)20 7946 0958",
+        "12/03/1985", "12.03.1985", "03/25/1985", "1/12/1985", "1985/03/12", "password: hunter2", "api_key = abcd", f'TOKEN = "{key}"', key, key.lower(),
+    ]
+    plain = ["the token: a plain word", "version 1.2.3 of 31.02.1985", "3.14159 and 1234567"]
+    docs = spark.createDataFrame(list(enumerate(f"see {v} there" for v in values + plain)), "doc_id int, text string")
+    new = [r.text[4:-6] for r in pseudonyms.pseudonymized(docs, "key").orderBy("row.doc_id").collect()]
+    assert new[len(values) :] == plain
+    shape = lambda v: re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub("[0-9]", "9", v)))
+    by_value = dict(zip(values, new))
+    for old, other in by_value.items():
+        assert other != old
+        if key.lower() not in old.lower():
+            assert shape(other) == shape(old)
+    assert by_value["+33 6 12 34 56 78"][5:] == by_value["06 12 34 56 78"][2:]
+    assert datetime.strptime(by_value["12/03/1985"], "%d/%m/%Y") and datetime.strptime(by_value["12.03.1985"], "%d.%m.%Y")
+    assert datetime.strptime(by_value["03/25/1985"], "%m/%d/%Y").day > 12
+    assert re.fullmatch("[0-9A-F]{40}", by_value[key]) and re.fullmatch("[0-9a-f]{40}", by_value[key.lower()])
+    assert by_value[f'TOKEN = "{key}"'] == f'TOKEN = "{by_value[key]}"'
+
+
 def test_mix_reaches_targets(spark, odd, nothing):
     docs = spark.range(3000).select("id", F.expr("case when id % 3 = 0 then 'big' else concat('s', id % 7) end").alias("source"))
     docs = docs.select(F.col("id").alias("doc_id"), "source", F.expr("repeat('word ', cast(1 + id % 13 as int))").alias("text"))
