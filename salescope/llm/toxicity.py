@@ -21,9 +21,15 @@ BUCKETS = 1 << 20
 #: The model is fitted on at most this many labelled rows, chosen by a hash of their ids.
 FIT_ROWS = 12_000
 #: Terms whose share differs between toxic and other texts by this many standard errors, up to
-#: MAX_TERMS of them, take part in the model.
+#: MAX_TERMS of them, take part in the model, and so do the pairs that tell what these miss.
 MIN_DIFFERENCE = 4.0
 MAX_TERMS = 512
+#: A pair tells something if it stands in at least this many misjudged texts, and chance would
+#: bring that about with a probability of about exp(-MIN_EVIDENCE).
+MIN_TOGETHER = 6
+MIN_EVIDENCE = 20.0
+#: Pairs are formed of this many terms at most, the most frequent in misjudged texts: it bounds memory.
+PAIRED_TERMS = 4096
 FACTORS = 8
 #: A missed toxic text counts as much as this many wrongly accused ones.
 TOXIC_WEIGHT = 4.0
@@ -45,13 +51,19 @@ class ToxicityModel:
         """A score from 0 to 1 for each text, read whole; null and empty texts get the bias."""
         out = np.empty(len(texts))
         for a, b in slices(texts):
-            owner, term = known_terms(texts.slice(a, b - a), self.slots)
-            n = b - a
-            sums = np.stack([np.bincount(owner, f[term], n) for f in self.factors.T], 1)
-            squares = np.bincount(owner, (self.factors[term] ** 2).sum(1), n)
-            out[a:b] = self.bias + np.bincount(owner, self.weights[term], n) + 0.5 * ((sums**2).sum(1) - squares)
+            out[a:b] = self._sums(*known_terms(texts.slice(a, b - a), self.slots), b - a)
         return 1 / (1 + np.exp(-np.clip(out, -30, 30)))
 
+    def _sums(self, owner: np.ndarray, slot: np.ndarray, n: int) -> np.ndarray:
+        sums = np.stack([np.bincount(owner, f[slot], n) for f in self.factors.T], 1)
+        squares = np.bincount(owner, (self.factors[slot] ** 2).sum(1), n)
+        return self.bias + np.bincount(owner, self.weights[slot], n) + 0.5 * ((sums**2).sum(1) - squares)
+
+    def judged(self, owner: np.ndarray, term: np.ndarray, n: int) -> np.ndarray:
+        """Above 0 for toxic texts, given the distinct ``(text, bucket)`` pairs of ``n`` texts."""
+        slot = self.slots[term]
+        return self._sums(owner[slot >= 0], slot[slot >= 0], n)
+
 
 def known_terms(texts: pa.Array, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ``(text, slot)`` pairs of all terms that have a slot."""
@@ -62,6 +74,53 @@ def known_terms(texts: pa.Array, slots: np.ndarray) -> tuple[np.ndarray, np.ndar
     return pairs // len(slots), pairs % len(slots)
 
 
+def telling_pairs(owner: np.ndarray, term: np.ndarray, wrong: np.ndarray, right: np.ndarray) -> set[int]:
+    """Terms of pairs that stand together in ``wrong`` texts far more often than in ``right`` ones,
+    though each term alone may not. The most telling pair comes first; the texts it explains
+    no longer count for the next."""
+    frequent = np.bincount(term[wrong[owner]], minlength=BUCKETS)
+    used = np.argsort(-frequent, kind="stable")[:PAIRED_TERMS]
+    used = used[frequent[used] >= MIN_TOGETHER]
+    if not len(used):
+        return set()
+    place = np.full(BUCKETS, -1)
+    place[used] = np.arange(len(used))
+
+    def table(texts: np.ndarray) -> np.ndarray:
+        row = np.full(len(wrong), -1)
+        row[texts] = np.arange(len(texts))
+        known = (row[owner] >= 0) & (place[term] >= 0)
+        out = np.zeros((len(texts), len(used)), np.float32)
+        out[row[owner[known]], place[term[known]]] = 1
+        return out
+
+    others = np.flatnonzero(right)
+    beside = np.zeros((len(used), len(used)), np.float32)
+    for start in range(0, len(others), 2000):
+        part = table(others[start : start + 2000])
+        beside += part.T @ part
+    left = table(np.flatnonzero(wrong))
+    together = left.T @ left
+    found: set[int] = set()
+    while len(left) >= MIN_TOGETHER:
+        best, pair = MIN_EVIDENCE, None
+        share = len(left) / (len(left) + len(others))
+        for i in range(len(used)):
+            after = np.flatnonzero(together[i, i + 1 :] >= MIN_TOGETHER) + i + 1
+            seen = together[i, after]
+            expected = (seen + beside[i, after]) * share
+            evidence = np.where(seen > expected, seen * np.log(seen / expected) - seen + expected, 0)
+            if len(after) and evidence.max() > best:
+                best, pair = evidence.max(), (i, after[evidence.argmax()])
+        if pair is None:
+            break
+        found |= {int(used[i]) for i in pair}
+        explained = (left[:, pair[0]] > 0) & (left[:, pair[1]] > 0)
+        together -= left[explained].T @ left[explained]
+        left = left[~explained]
+    return found
+
+
 def fitted(terms: list[np.ndarray], toxic: np.ndarray) -> ToxicityModel:
     """Fit the model on texts given as arrays of distinct term buckets, with labels 0 and 1.
     Without examples of both labels every text gets the share of toxic ones as its score."""
@@ -78,8 +137,20 @@ def fitted(terms: list[np.ndarray], toxic: np.ndarray) -> ToxicityModel:
     gap = np.where(both >= 3, np.abs(bad / positives - (both - bad) / (n - positives)) / error, 0)
     chosen = np.argsort(-gap, kind="stable")[:MAX_TERMS]
     chosen = chosen[gap[chosen] >= MIN_DIFFERENCE]
+    alone = _trained(owner, term, toxic, chosen, model, LINEAR_STEPS)
+    accused = alone.judged(owner, term, n) >= 0
+    for verdict in (False, True):
+        wrong = (accused == verdict) & (toxic != verdict)
+        more = telling_pairs(owner, term, wrong, (accused == verdict) & ~wrong) - set(chosen.tolist())
+        chosen = np.concatenate([chosen, np.array(sorted(more), np.int64)])
+    return _trained(owner, term, toxic, chosen, model, STEPS)
+
+
+def _trained(owner: np.ndarray, term: np.ndarray, toxic: np.ndarray, chosen: np.ndarray, model: ToxicityModel, steps: int) -> ToxicityModel:
+    """The model with the ``chosen`` terms after so many steps; ``model`` itself without terms."""
     if not len(chosen):
         return model
+    n, slots = len(toxic), np.full(BUCKETS, -1, np.int32)
     slots[chosen] = np.arange(len(chosen))
     rows = np.zeros((n, len(chosen)), bool)
     known = slots[term] >= 0
@@ -92,7 +163,7 @@ def fitted(terms: list[np.ndarray], toxic: np.ndarray) -> ToxicityModel:
     start = np.random.default_rng(7).normal(0, 0.05, (len(chosen), FACTORS))
     parts = [p.astype(np.float32) for p in (np.array([model.bias]), np.zeros(len(chosen)), start)]
     means, spreads = [np.zeros_like(p) for p in parts], [np.zeros_like(p) for p in parts]
-    for step in range(1, STEPS + 1):  # Adam over all rows
+    for step in range(1, steps + 1):  # Adam over all rows
         bias, w, v = parts
         pairs = step > LINEAR_STEPS
         xv = x @ v if pairs else np.zeros((len(x), FACTORS), np.float32)
@@ -106,7 +177,7 @@ def fitted(terms: list[np.ndarray], toxic: np.ndarray) -> ToxicityModel:
             m += 0.1 * (g - m)
             s += 0.01 * (g * g - s)
             p -= 0.05 * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-8)
-    return ToxicityModel(slots, float(parts[0][0]), parts[1], parts[2])
+    return ToxicityModel(slots, float(parts[0][0]), parts[1], parts[2] * (steps > LINEAR_STEPS))
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_rows: int = FIT_ROWS) -> ToxicityModel:

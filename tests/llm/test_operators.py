@@ -151,6 +151,19 @@ def test_toxicity_on_held_out_rows(spark):
     assert toxicity.scored(table, empty).filter("score not between 0 and 1").isEmpty()
 
 
+def test_words_toxic_only_together(spark):
+    rng = np.random.default_rng(5)
+
+    def text(i):  # made up: "left" and "right" are harmless alone, "vileword" stands for an insult
+        own = ["left", "right"] if i % 100 == 0 else [["left"], ["right"], [], []][rng.integers(4)] + ["vileword"] * (i % 10 == 0)
+        return " ".join([f"w{x}" for x in rng.integers(0, 500, 30)] + own)
+
+    table = spark.createDataFrame([(i, text(i), int(i % 10 == 0)) for i in range(6000)], "doc_id long, text string, toxic int")
+    model = toxicity.fit(table.filter("doc_id < 4000"), table.filter("doc_id < 4000").select("doc_id", "toxic"))
+    wrong = toxicity.scored(table.filter("doc_id >= 4000"), model).filter("(score >= 0.5) != (toxic = 1)").count()
+    assert wrong <= 2
+
+
 def test_quality_without_labels(spark, odd, nothing):
     rng = np.random.default_rng(4)
     fine = lambda: " ".join("".join(rng.choice(list("abcdefgh"), rng.integers(2, 9))) for _ in range(60))
