@@ -73,6 +73,27 @@ def test_passage_in_the_middle_of_lines(spark):
     assert {(r.doc_id, r.first_doc_id, r.removed) for r in found} == {(1, 1, False), (2, 1, True)}
 
 
+def test_passages_with_a_changed_word(spark):
+    rng = np.random.default_rng(6)
+    text = lambda n: [f"w{i}" for i in rng.integers(0, 10**6, n)]
+    rows = []
+    for i in range(0, 200, 2):
+        passage = text(54)
+        changed = [*passage[:27], "changed", *passage[28:]]
+        rows += [(i, " ".join(text(40) + passage + text(30))), (i + 1, " ".join(text(11) + changed + text(60)))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).filter("removed").collect()
+    assert len({r.doc_id for r in found}) >= 98 and all(r.first_doc_id == r.doc_id - 1 for r in found)
+
+
+def test_passages_that_differ_from_the_first_with_their_line(spark):
+    rng = np.random.default_rng(7)
+    text = lambda n: " ".join(f"w{i}" for i in rng.integers(0, 10**6, n))
+    line, ends = text(30), [text(40) for _ in range(12)]
+    rows = [(i, f"{text(20)} {line} {ends[i // 2]} {text(20)}") for i in range(24)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).filter("removed").collect()
+    assert {(r.doc_id, r.first_doc_id) for r in found} == {(i, i - 1) for i in range(1, 24, 2)}
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     rows = [(1, "card 4111111111111111 or 4111-1111-1111-1111, not 4111111111111112"), (2, "on 2024-02-29, not 2024-02-30"), (3, "mail a.b@c.example"), (4, None), (5, "plain 12 text")]
     docs = spark.createDataFrame(rows, "doc_id int, text string")
