@@ -94,6 +94,19 @@ def test_passages_that_differ_from_the_first_with_their_line(spark):
     assert {(r.doc_id, r.first_doc_id) for r in found} == {(i, i - 1) for i in range(1, 24, 2)}
 
 
+def test_passages_alike_through_a_third(spark):
+    rng = np.random.default_rng(8)
+    text = lambda n: [f"w{i}" for i in rng.integers(0, 10**6, n)]
+    rows = []
+    for i in range(0, 120, 3):
+        first = text(50)
+        second = [*first[:8], "changed", *first[9:]]
+        third = [*second[:41], "changed", *second[42:]]
+        rows += [(i + k, " ".join(text(50) + passage + text(50))) for k, passage in enumerate((first, second, third))]
+    marks = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).groupBy("passage_id").agg(F.count_distinct("doc_id").alias("n"))
+    assert {r.n for r in marks.filter("n > 2").collect()} == {3} and marks.filter("n = 3").count() >= 40
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     rows = [(1, "card 4111111111111111 or 4111-1111-1111-1111, not 4111111111111112"), (2, "on 2024-02-29, not 2024-02-30"), (3, "mail a.b@c.example"), (4, None), (5, "plain 12 text")]
     docs = spark.createDataFrame(rows, "doc_id int, text string")
