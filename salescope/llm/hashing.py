@@ -137,3 +137,11 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np
         keep[a + 1 : b] = False
         runs[a] = np.add.reduce(words[a:b] * powers[1 : b - a + 1]) + np.uint64(b - a)
     return mixed(runs[keep]), out
+
+
+def run_hashes(codes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The hash of every run of codes that begins at ``at`` and ends where a code is 0 or the next
+    run begins."""
+    if not len(at):
+        return np.zeros(0, np.uint64)
+    return mixed(np.add.reduceat(codes * _powers_of(BASE, len(codes)), at) * _powers_of(INVERSE, len(codes))[at])
