@@ -30,6 +30,8 @@ END = np.uint64(1)
 DISCOUNT = 0.75
 #: Words of at least this share of all words are sent to all workers: no more than 1 / share.
 FREQUENT_SHARE = 1 / 1_000_000
+#: Tokens that are counted together before they go to Spark.
+BLOCK_TOKENS = 1_000_000
 COUNTERS = ("as_word", "as_new", "before_known", "before_new")
 
 
@@ -49,19 +51,30 @@ def _pairs(tokens: np.ndarray) -> np.ndarray:
     return mixed(np.concatenate([[END], tokens[:-1]]) * np.uint64(31) + tokens)
 
 
+def _blocks(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The tokens of all texts, whole texts together, about BLOCK_TOKENS at a time."""
+    held: list[np.ndarray] = []
+    for a, b in slices(texts):
+        held.append(_tokens(texts.slice(a, b - a))[0])
+        if sum(map(len, held)) > BLOCK_TOKENS:
+            yield np.concatenate(held)
+            held = []
+    if held:
+        yield np.concatenate(held)
+
+
 def _counted_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        tokens = np.concatenate([np.zeros(0, np.uint64)] + [_tokens(batch.column(0).slice(a, b - a))[0] for a, b in slices(batch.column(0))])
-        words, n = np.unique(tokens, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
+        for tokens in _blocks(batch.column(0)):
+            words, n = np.unique(tokens, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
 
 def _counted_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        tokens = np.concatenate([np.zeros(0, np.uint64)] + [_tokens(batch.column(0).slice(a, b - a))[0] for a, b in slices(batch.column(0))])
-        if len(tokens):
+        for tokens in _blocks(batch.column(0)):
             _, at, n = np.unique(_pairs(tokens), return_index=True, return_counts=True)
-            before = np.concatenate([[END], tokens[:-1]])[at]
+            before = np.where(at > 0, tokens[at - 1], END)
             yield pa.RecordBatch.from_arrays([pa.array(before.view(np.int64)), pa.array(tokens[at].view(np.int64)), pa.array(n)], ["before", "word", "n"])
 
 

@@ -36,7 +36,7 @@ FRONTIER = 4 * PHRASES
 WIDENED = 8
 BITS = 27
 #: Words that are counted together before they go to Spark.
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 1_000_000
 
 
 def _letter_codes() -> np.ndarray:
