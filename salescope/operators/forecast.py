@@ -9,23 +9,20 @@ on ties) up to ``max_leaves`` leaves; a split must lower the squared error; a le
 predicts its mean residual. The forecast is the prediction at index n, which falls in the
 leaf of the last point. With fewer than ``2 * min_leaf`` points no split is possible and
 the forecast is the mean, so such series are handled in SQL; only longer series are
-fitted with NumPy inside ``mapInPandas``, all series of one length together.
+fitted with NumPy in Python workers, all series of one length together.
 """
 
 from __future__ import annotations
 
 import heapq
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark import cloudpickle
-
-from salescope.sources.storage import materialize
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # The per-series fit runs in Python workers; ship this module's functions with the task so
 # that executors need only NumPy and pandas, not this package.
@@ -165,91 +162,76 @@ def boosted_forecasts(
     return at_next
 
 
-def _fit_sorted(rows: pd.DataFrame, keys: list[str], min_leaf: int) -> pd.DataFrame:
-    """Forecasts of the complete series in ``rows`` (sorted by keys, then month)."""
-    if rows.empty:
-        return pd.DataFrame({**{k: rows[k] for k in keys}, "forecast": pd.Series(dtype="float64")})
-    change = np.zeros(len(rows), dtype=bool)
-    change[0] = True
-    for k in keys:
-        v = rows[k].to_numpy()
-        change[1:] |= v[1:] != v[:-1]
-    starts = np.flatnonzero(change)
-    lengths = np.diff(np.append(starts, len(rows)))
-    values = rows["revenue"].to_numpy(dtype="float64")
-    forecast = np.empty(len(starts))
-    for n in np.unique(lengths):
-        pick = np.flatnonzero(lengths == n)
-        forecast[pick] = boosted_forecasts(values[starts[pick][:, None] + np.arange(n)[None, :]], min_leaf=min_leaf)
-    out = rows.iloc[starts][keys].reset_index(drop=True)
-    out["forecast"] = forecast
-    return out
-
-
-def _fit_partition(batches, keys: list[str], min_leaf: int):
-    """Fit every series of one partition. Rows arrive sorted by key and month in Arrow
-    batches; the last series of a batch may continue in the next, so it is carried over."""
-    carry = None
-    for batch in batches:
-        if carry is not None:
-            batch = pd.concat([carry, batch], ignore_index=True)
-        if batch.empty:
-            continue
-        last = batch.iloc[-1]
-        tail_mask = np.ones(len(batch), dtype=bool)
-        for k in keys:
-            tail_mask &= (batch[k] == last[k]).to_numpy()
-        tail_start = len(batch) - int(np.argmin(tail_mask[::-1])) if not tail_mask.all() else 0
-        carry = batch.iloc[tail_start:]
-        done = batch.iloc[:tail_start]
-        if not done.empty:
-            yield _fit_sorted(done, keys, min_leaf)
-    if carry is not None and not carry.empty:
-        yield _fit_sorted(carry.reset_index(drop=True), keys, min_leaf)
+def _fitted(min_leaf: int) -> Callable[[Column], Column]:
+    """The boosted forecast of a column of arrays, each the revenue of one series in month order. All series
+    of one length in an Arrow batch are fitted together; null arrays, those of short series, cost
+    nothing."""
+
+    def fit(series: pd.Series) -> pd.Series:
+        lengths = series.map(len, na_action="ignore")
+        forecasts = pd.Series(np.nan, series.index)
+        for n in lengths.dropna().unique():
+            of_length = series[lengths == n]
+            forecasts[of_length.index] = boosted_forecasts(np.stack(of_length.to_list()), min_leaf=min_leaf)
+        return forecasts
+
+    return F.pandas_udf(fit, "double")
+
+
+def next_value(revenue: Column, min_months: int = MIN_MONTHS, min_leaf: int = MIN_LEAF) -> Column:
+    """The forecast for the month after an array of monthly revenue: null under ``min_months`` months, the
+    mean while no split is possible, else that of the boosted model."""
+    n = F.size(revenue)
+    mean = F.aggregate(revenue, F.lit(0.0), lambda total, x: total + x) / n
+    boosted = _fitted(min_leaf)(F.when(n >= 2 * min_leaf, revenue))
+    return F.when(n >= 2 * min_leaf, boosted).when(n >= min_months, mean)
+
+
+def packed_series(monthly: DataFrame, keys: Sequence[str] = (), spread: int | None = None) -> DataFrame:
+    """One row per series of gap-filled monthly revenue (``month_end``, ``revenue``): its keys and its
+    ``months`` and ``revenue`` as arrays in month order, which are as long as the series has months.
+
+    Fitting is CPU-bound on small data, and adaptive execution would merge small partitions into a few
+    tasks; so the rows are dealt over ``spread`` partitions (default: the cluster's parallelism)."""
+    keys = list(keys)
+    spark = monthly.sparkSession
+    spread = spread or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    points = monthly.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("month_end", "revenue"))).alias("points"))
+    points = points.where(F.size("points") > 0)
+    packed = points.select(*keys, F.col("points.month_end").alias("months"), F.col("points.revenue").alias("revenue"))
+    return packed.repartition(spread, *keys) if keys else packed
 
 
 def revenue_forecast(monthly: DataFrame, keys: Sequence[str] = (), min_months: int = MIN_MONTHS, min_leaf: int = MIN_LEAF,
-                     store: bool = True, spread: int | None = None) -> DataFrame:
+                     spread: int | None = None) -> DataFrame:
     """Per series (``keys``; none for one overall series) of gap-filled monthly revenue
     (``month_end``, ``revenue``): n_months, forecast_month (the month after the last)
-    and the forecast, null under ``min_months`` months. ``spread`` is the number of
-    partitions the long series are fitted in (default: the cluster's parallelism).
-
-    Series too short for any split get the mean in SQL. Longer series are hash-partitioned
-    by key over an explicit number of partitions (fitting is CPU-bound on small data, and
-    adaptive execution would merge small partitions into a few tasks), sorted, and fitted
-    with NumPy in ``mapInPandas``, all series of one length in a partition together. The
-    monthly series are read twice (lengths, then values), so by default they are stored
-    once first; they are one row per series and month.
-    """
-    keys = list(keys)
-    if not keys:
-        one = revenue_forecast(monthly.withColumn("_series", F.lit(0)), ["_series"], min_months, min_leaf, store, spread=1)
-        return one.drop("_series")
-    if store:
-        monthly = materialize(monthly.select(*keys, "month_end", "revenue"), "monthly_series")
-    stats = monthly.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_months"),
-        F.max("month_end").alias("last_month"),
-        F.avg("revenue").alias("mean_revenue"),
-    )
-    next_month = F.last_day(F.add_months(F.col("last_month"), 1)).alias("forecast_month")
-    short = stats.where(F.col("n_months") < 2 * min_leaf).select(
-        *keys, "n_months", next_month,
-        F.when(F.col("n_months") >= min_months, F.col("mean_revenue")).alias("forecast"),
+    and the forecast, null under ``min_months`` months. No row without months.
+
+    Each series is one row (see :func:`packed_series`) and its forecast is computed in place."""
+    return packed_series(monthly, keys, spread).select(
+        *keys, F.size("months").cast("long").alias("n_months"),
+        F.last_day(F.add_months(F.element_at("months", -1), 1)).alias("forecast_month"),
+        next_value(F.col("revenue"), min_months, min_leaf).alias("forecast"),
     )
-    long_keys = stats.where(F.col("n_months") >= 2 * min_leaf).select(*keys, "n_months", next_month)
+
+
+def forecast_backtest(monthly: DataFrame, keys: Sequence[str] = (), min_months: int = MIN_MONTHS, min_leaf: int = MIN_LEAF,
+                      spread: int | None = None) -> DataFrame:
+    """What :func:`revenue_forecast` would have said for each past month from the months before it alone:
+    month_end, n_months (the earlier ones), the forecast, the month's own revenue and the error,
+    forecast minus revenue. Months with under ``min_months`` earlier ones have no row.
+
+    Every month of every series is a row of its own with the revenue before it, and these rows are dealt
+    over the cluster, so a single long series is also fitted in parallel."""
+    keys = list(keys)
+    series = packed_series(monthly, keys, spread)
     spark = monthly.sparkSession
-    if spread is None:
-        spread = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    long_series = (
-        monthly.join(long_keys.select(*keys), keys, "left_semi")
-        .select(*keys, "month_end", "revenue")
-        .repartition(spread, *keys)
-        .sortWithinPartitions(*keys, "month_end")
-    )
-    key_fields = [f for f in long_series.schema.fields if f.name in keys]
-    out_schema = T.StructType(key_fields + [T.StructField("forecast", T.DoubleType())])
-    fitted = long_series.mapInPandas(lambda it: _fit_partition(it, keys, min_leaf), out_schema)
-    long = long_keys.join(fitted, keys).select(*keys, "n_months", "forecast_month", "forecast")
-    return short.unionByName(long)
+    spread = spread or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cuts = series.where(F.size("months") > min_months).withColumn(
+        "n", F.explode(F.sequence(F.lit(min_months), F.size("months") - 1)))
+    past = cuts.select(
+        *keys, F.expr("months[n]").alias("month_end"), F.col("n").cast("long").alias("n_months"),
+        F.expr("slice(revenue, 1, n)").alias("earlier"), F.expr("revenue[n]").alias("revenue"))
+    forecast = past.repartition(spread, *keys, "month_end").withColumn("forecast", next_value(F.col("earlier"), min_months, min_leaf))
+    return forecast.select(*keys, "month_end", "n_months", "forecast", "revenue", (F.col("forecast") - F.col("revenue")).alias("error"))

@@ -35,6 +35,11 @@ def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return FC.revenue_forecast(monthly_revenue(spark, data_dir))
 
 
+def revenue_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the forecast would have said for each past month, beside the revenue that came."""
+    return FC.forecast_backtest(monthly_revenue(spark, data_dir))
+
+
 def monthly_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-filled monthly revenue of each product category."""
     ledger = invoice_ledger(spark, data_dir, with_category=True)
