@@ -13,7 +13,10 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from salescope.functions.parsing import is_missing, parse_amount, parse_invoice_date
 from salescope.sources.schemas import INVOICE_LINE_COLUMNS, INVOICE_UPLOADS
-from salescope.sources.storage import materialize
+from salescope.sources.storage import materialize, remove_folder, stored_table
+
+# Storage partitions of a merged ledger. All merges into one ledger must use the same number.
+LINE_BUCKETS = 64
 
 
 def first_delivery(uploads: DataFrame, line_columns=INVOICE_LINE_COLUMNS) -> DataFrame:
@@ -31,11 +34,10 @@ def new_lines(candidates: DataFrame, ledger: DataFrame, line_columns=INVOICE_LIN
     return candidates.join(ledger.select(*line_columns), cond, "left_anti")
 
 
-def line_year() -> Column:
-    """Storage partition of a line: the year of its invoice date, -1 when unreadable.
-    Copies of a line have the same date text, so they always share a partition, and an
-    upload (mostly recent invoices) touches only a few of them."""
-    return F.coalesce(F.year(parse_invoice_date(F.col("Invoice_Date"))), F.lit(-1)).alias("line_year")
+def line_bucket(line_columns=INVOICE_LINE_COLUMNS) -> Column:
+    """Storage partition of a line: a hash of its columns. Copies of a line share a bucket, and an upload
+    of few lines touches few buckets, however large the ledger is."""
+    return F.pmod(F.xxhash64(*line_columns), F.lit(LINE_BUCKETS)).cast("int")
 
 
 def _batches(spark: SparkSession, path: str) -> list[str]:
@@ -51,16 +53,16 @@ def _batches(spark: SparkSession, path: str) -> list[str]:
 def _stored(spark: SparkSession, ledger_path: str) -> DataFrame:
     """The ledger table with its partition columns, read with a declared schema: batch labels stay
     text, and a ledger of empty batches can be read."""
-    fields = [*INVOICE_UPLOADS.fields, StructField("line_year", IntegerType()), StructField("batch", StringType())]
+    fields = [*INVOICE_UPLOADS.fields, StructField("bucket", IntegerType()), StructField("batch", StringType())]
     return spark.read.schema(StructType(fields)).parquet(ledger_path)
 
 
 def merge_uploads(spark: SparkSession, uploads: DataFrame, ledger_path: str, batch: str | None = None) -> None:
     """Upsert uploads into the persistent ledger table at ``ledger_path``.
 
-    The table is partitioned by batch and line year. The distinct lines of ``uploads``
+    The table is partitioned by batch and line bucket. The distinct lines of ``uploads``
     that no earlier batch holds are written as partition ``batch=<batch>``; only the
-    line-year partitions present in the upload are read to find the lines already there
+    buckets that the upload's lines fall in are read to find the lines already there
     (Spark prunes the others). Merging an upload again appends nothing, and re-running a
     batch replaces only its own partition, so a retried merge never doubles a line. Without
     a label the batch gets a new number, and nothing stored is rewritten.
@@ -68,16 +70,21 @@ def merge_uploads(spark: SparkSession, uploads: DataFrame, ledger_path: str, bat
     stored = _batches(spark, ledger_path)
     if batch is None:
         batch = str(max((int(b) for b in stored if b.isdecimal()), default=0) + 1)
-    candidates = first_delivery(uploads).withColumn("line_year", line_year())
+    candidates = first_delivery(uploads).withColumn("bucket", line_bucket())
     earlier = [b for b in stored if b != batch]
     if earlier:
-        years = [r[0] for r in candidates.select("line_year").distinct().collect()]
-        existing = (
-            _stored(spark, ledger_path)
-            .where(F.col("batch").isin(earlier) & F.col("line_year").isin(years))
-        )
-        candidates = new_lines(candidates, existing)
-    candidates.write.mode("overwrite").partitionBy("line_year").parquet(f"{ledger_path}/batch={batch}")
+        candidates, folder = stored_table(candidates, "upload_lines")
+        candidates = new_lines(candidates, matching_lines(spark, ledger_path, candidates, earlier))
+    candidates.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{ledger_path}/batch={batch}")
+    if earlier:
+        remove_folder(spark, folder)
+
+
+def matching_lines(spark: SparkSession, ledger_path: str, candidates: DataFrame, batches: list[str]) -> DataFrame:
+    """The stored lines of ``batches`` in the buckets that ``candidates`` fall in. There are at most
+    LINE_BUCKETS buckets, so their numbers are listed in the filter and others are not read."""
+    buckets = [r[0] for r in candidates.select("bucket").distinct().collect()]
+    return _stored(spark, ledger_path).where(F.col("batch").isin(batches) & F.col("bucket").isin(buckets))
 
 
 def read_merged_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:

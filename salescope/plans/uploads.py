@@ -42,7 +42,7 @@ def ledger_merge_new_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     merge them once more (which inserts nothing) and return the ledger as stored. Running
     the query again merges into the same ledger and changes nothing."""
     uploads = read_table(spark, data_dir, "invoice_uploads")
-    path = job_folder(spark, "merged_ledger", data_dir)
+    path = job_folder(spark, "invoice_lines", data_dir)
     U.merge_uploads(spark, uploads, path)
     U.merge_uploads(spark, uploads, path)
     return U.read_merged_ledger(spark, path)

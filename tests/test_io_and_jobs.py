@@ -101,6 +101,17 @@ def test_merging_again_rewrites_nothing(spark, scratch):
     assert U.read_merged_ledger(spark, path).count() == 4
 
 
+def test_merge_reads_matching_buckets_only(spark, scratch):
+    lines = [(f"INV-{i}", *ODD_LINES[0][1:]) for i in range(500)]
+    path = os.path.join(scratch, "merged")
+    U.merge_uploads(spark, spark.createDataFrame(lines, INVOICE_UPLOADS), path, "1")
+    few = spark.createDataFrame(lines[:3], INVOICE_UPLOADS).withColumn("bucket", U.line_bucket())
+    found = U.matching_lines(spark, path, few, ["1"])
+    scan = next(line for line in found._jdf.queryExecution().toString().splitlines() if "FileScan" in line)
+    assert "bucket" in scan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
+    assert found.select("bucket").distinct().count() <= 3 and U.new_lines(few, found).count() == 0
+
+
 def test_rerun_replaces_reports(spark, scratch):
     raw = spark.createDataFrame(ODD_LINES, INVOICE_UPLOADS)
     ledger = J.write_ledger(spark, invoice_ledger_from(raw), scratch)
