@@ -145,18 +145,27 @@ def live_monthly_revenue(stream: DataFrame, out_dir: str, checkpoint: str, until
 
 
 def live_customer_rfm(stream: DataFrame, out_dir: str, checkpoint: str, until_done: bool = True) -> StreamingQuery:
-    """Keep the table published at ``out_dir/profile`` equal to the customer profile of everything seen. The
-    per-customer totals (latest sale, rows, exact spend; the customerless group included
-    for the snapshot) are streaming state; every batch re-scores all customers against the
-    new snapshot, since a later sale moves everyone's recency."""
+    """Keep the customer profile of everything seen under ``out_dir/profile`` (read it with
+    :func:`read_profile`). Per-customer totals are keyed streaming state, and a batch writes only the
+    customers that it changed, so an upload costs as much as it holds. Scores are left to the
+    reader, because a later sale moves everyone's recency."""
     totals = R.customer_totals(invoice_ledger_from(stream))
 
-    publish = _Publisher(f"{out_dir}/profile")
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        publish(R.score_totals(batch).select(*R.PROFILE_COLUMNS))
+        batch.write.mode("overwrite").parquet(f"{out_dir}/profile/batch_id={batch_id}")
+
+    return _run(totals.writeStream.outputMode("update").foreachBatch(write), checkpoint, until_done)
+
 
-    return _complete(totals, write, checkpoint, until_done)
+def read_profile(spark: SparkSession, path: str) -> DataFrame:
+    """The current customer profile from the changes that :func:`live_customer_rfm` wrote. Every change adds
+    rows to a customer, so the entry with most rows is the latest, also after a job that began
+    anew with an empty checkpoint."""
+    changes = spark.read.parquet(path)
+    latest = changes.groupBy("customer").agg(
+        F.max("last_ts").alias("last_ts"), F.max("frequency_count").alias("frequency_count"),
+        F.max_by("ltv_exact", "frequency_count").alias("ltv_exact"))
+    return R.score_totals(latest).select(*R.PROFILE_COLUMNS)
 
 
 def live_cross_sell(stream: DataFrame, out_dir: str, checkpoint: str, until_done: bool = True, n: int = X.TOP_N) -> StreamingQuery:

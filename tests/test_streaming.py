@@ -71,9 +71,18 @@ def test_dedup(spark, run_twice):
 
 def test_live_profile(spark, run_twice):
     out, table = run_twice(S.live_customer_rfm)
-    assert same(S.read_latest(spark, f"{out}/profile"), R.customer_rfm(invoice_ledger_from(table), store=False))
-    versions = [n for n in os.listdir(f"{out}/profile") if n.startswith("v=")]
-    assert len(versions) <= 4
+    assert same(S.read_profile(spark, f"{out}/profile"), R.customer_rfm(invoice_ledger_from(table), store=False))
+
+
+def test_live_profile_writes_changed_customers_only(spark, scratch):
+    rows = made_up_uploads()
+    for i in range(1, 50):
+        rows.append((f"INV-{i}", f"OLD-{i}", "2024-01-01", "P1", None, 1, "1", None, None, 1, datetime(2025, 1, 1)))
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    land(spark, rows, landing, [1, 2])
+    S.live_customer_rfm(S.upload_stream(spark, landing + "/upload=*"), out, f"{scratch}/ckpt")
+    second = {r[1] for r in rows if r[9] == 2}
+    assert {r.customer for r in spark.read.parquet(f"{out}/profile/batch_id=1").collect()} == second
 
 
 def test_new_checkpoint_publishes_what_readers_see(spark, scratch):
