@@ -12,9 +12,8 @@ REPORT_FLAGS = ("!!! FLAG !!!", "Stable")
 
 def whole_with_separators(x: Column) -> Column:
     """A number rounded to a whole number, halves to even, with comma thousands
-    separators and a leading minus when negative (``-1,234``)."""
-    whole = F.bround(x, 0)
-    return F.concat(F.when(whole < 0, F.lit("-")).otherwise(F.lit("")), F.format_number(F.abs(whole), 0))
+    separators and a leading minus when negative (``-1,234``), also if it rounds to zero (``-0``)."""
+    return F.concat(F.when(x < 0, F.lit("-")).otherwise(F.lit("")), F.format_number(F.abs(F.bround(x, 0)), 0))
 
 
 def risk_flag(score: Column, threshold: float = 70.0, labels: tuple[str, str] = DASHBOARD_FLAGS) -> Column:

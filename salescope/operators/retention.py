@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.display import DASHBOARD_FLAGS, outreach_message, risk_flag, whole_with_separators
@@ -24,13 +24,14 @@ URGENT_THRESHOLD = 80.0
 PROFILE_COLUMNS = ["customer", "recency_days", "frequency_count", "total_ltv", "avg_order_value", "churn_risk_score"]
 
 
-def customer_totals(ledger: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Per customer, the null customer included: latest sale, row count and exact spend; split by
-    the columns ``within`` if given."""
+def customer_totals(ledger: DataFrame, within: Sequence[str] = (), **more: Column) -> DataFrame:
+    """Per customer, the null customer included: latest sale, row count and exact spend, and the
+    aggregates ``more``; split by the columns ``within`` if given."""
     return ledger.groupBy(*within, "customer").agg(
         F.max("ts").alias("last_ts"),
         F.count(F.lit(1)).alias("frequency_count"),
         F.sum("amount").alias("ltv_exact"),
+        *[value.alias(name) for name, value in more.items()],
     )
 
 
@@ -42,7 +43,7 @@ def snapshot_date(ledger: DataFrame) -> DataFrame:
 
 
 def score_totals(totals: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Profile of every non-null customer from :func:`customer_totals` rows.
+    """Profile of every non-null customer from :func:`customer_totals` rows, with their columns ``within``.
 
     Keeps ``ltv_exact`` (the decimal sum) beside the output columns so that totals over
     customers can be summed exactly before any conversion to double.
@@ -143,20 +144,13 @@ def recovery_list(profile: DataFrame, threshold: float = RISK_THRESHOLD) -> Data
     return ranked.select("rank", "customer", "total_ltv", "recency_days", "churn_risk_score")
 
 
-def last_items(ledger: DataFrame) -> DataFrame:
-    """Per customer, the product of the latest row that has a product; on equal times the
-    greatest product text."""
-    return (
-        ledger.where(F.col("customer").isNotNull() & F.col("product").isNotNull())
-        .groupBy("customer")
-        .agg(F.max(F.struct("ts", "product")).getField("product").alias("last_item"))
-    )
-
-
-def outreach_messages(profile: DataFrame, ledger: DataFrame, urgent_above: float = URGENT_THRESHOLD) -> DataFrame:
-    """A win-back message per customer naming the last product; null without a product."""
-    items = last_items(ledger)
-    return profile.select("customer", "churn_risk_score").join(items, "customer", "left").select(
+def outreach_messages(ledger: DataFrame, urgent_above: float = URGENT_THRESHOLD) -> DataFrame:
+    """A win-back message per customer naming the last product: that of the latest row that has
+    one, on equal times the greatest product text. The message is null without a product. Totals
+    and last products come from one pass over the ledger."""
+    last = F.max(F.when(F.col("product").isNotNull(), F.struct("ts", "product"))).getField("product")
+    totals = materialize(customer_totals(ledger, last_item=last), "customer_totals")
+    return score_totals(totals, ["last_item"]).select(
         "customer", "churn_risk_score", "last_item",
         outreach_message(F.col("customer"), F.col("churn_risk_score"), F.col("last_item"), urgent_above).alias("message"),
     )
@@ -177,15 +171,16 @@ def report_display_text(profile: DataFrame) -> DataFrame:
     )
 
 
-def monthly_at_risk_history(ledger: DataFrame, threshold: float = RISK_THRESHOLD) -> DataFrame:
-    """For each calendar month from the first to the last sale: the profile as it stood at
-    the month's end (rows before the next month, snapshot = their latest ts plus a day),
-    with its customer count, at-risk count and the exact spend of the at-risk customers.
+def month_end_states(ledger: DataFrame, threshold: float = RISK_THRESHOLD) -> tuple[DataFrame, DataFrame]:
+    """The months that have sales, and each customer as scored at the end of each such month from
+    their first purchase on: exact spend so far, whether the score is above the threshold, and
+    ``last_month``, the month of their latest purchase of all.
 
-    Each customer's state is carried over the months with sales from their first one, with a
-    running window per customer (one row per customer and such month), so the whole history costs one
-    pass instead of one profile per month. Per-month scalars (latest sale, stalest
-    customer) form a table bounded by the number of months and are broadcast.
+    The profile at a month's end takes only rows before the next month (snapshot = their latest ts
+    plus a day). Each customer's state is carried over the months with a running window per customer
+    (one row per customer and such month), so all months together cost one pass instead of one profile
+    per month. Per-month scalars (latest sale, stalest customer) form a table bounded by the number
+    of months and are broadcast.
     """
     month = F.trunc(F.col("ts").cast("date"), "month")
     # One pass over the ledger: per customer and month (the customerless rows as one more
@@ -201,11 +196,12 @@ def monthly_at_risk_history(ledger: DataFrame, threshold: float = RISK_THRESHOLD
     latest = by_month.select(
         "month", (F.max("latest_in_month").over(upto) + F.expr("INTERVAL 1 DAY")).alias("snapshot")
     )
-    firsts = per_cm.groupBy("customer").agg(F.min("month").alias("first"))
-    grid = firsts.withColumn("months", sale_months).select("customer", F.explode(F.filter("months", lambda m: m >= F.col("first"))).alias("month"))
+    spans = per_cm.groupBy("customer").agg(F.min("month").alias("first"), F.max("month").alias("last_month"))
+    grid = spans.withColumn("months", sale_months).select(
+        "customer", "last_month", F.explode(F.filter("months", lambda m: m >= F.col("first"))).alias("month"))
     running = Window.partitionBy("customer").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     state = grid.join(per_cm, ["customer", "month"], "left").select(
-        "customer", "month",
+        "customer", "month", "last_month",
         F.max("last_in_month").over(running).alias("last_ts"),
         F.sum("spent").over(running).alias("ltv_exact"),
     )
@@ -215,17 +211,62 @@ def monthly_at_risk_history(ledger: DataFrame, threshold: float = RISK_THRESHOLD
     )
     recency = F.timestamp_diff("DAY", F.col("last_ts"), F.col("snapshot"))
     risky = recency.cast("double") / F.col("max_recency").cast("double") * F.lit(100.0) > F.lit(threshold)
-    counts = state.join(F.broadcast(scalars), "month").groupBy("month").agg(
+    scored = state.join(F.broadcast(scalars), "month").select("month", "customer", "ltv_exact", "last_month", risky.alias("high_risk"))
+    return by_month.select("month"), scored
+
+
+def monthly_at_risk_history(ledger: DataFrame, threshold: float = RISK_THRESHOLD) -> DataFrame:
+    """For each calendar month from the first to the last sale: the profile as it stood at
+    the month's end, with its customer count, at-risk count and the exact spend of the at-risk
+    customers (see :func:`month_end_states`)."""
+    sale_months, scored = month_end_states(ledger, threshold)
+    counts = scored.groupBy("month").agg(
         F.count(F.lit(1)).alias("customer_count"),
-        F.count_if(risky).alias("high_risk_count"),
-        F.sum(F.when(risky, F.col("ltv_exact"))).alias("at_risk_exact"),
+        F.count_if("high_risk").alias("high_risk_count"),
+        F.sum(F.when(F.col("high_risk"), F.col("ltv_exact"))).alias("at_risk_exact"),
     )
     # a month without sales has the figures of the month before it
     until = F.coalesce(F.add_months(F.lead("month").over(Window.orderBy("month")), -1), F.col("month"))
-    known = by_month.select("month", until.alias("until")).join(counts, "month", "left")
+    known = sale_months.select("month", until.alias("until")).join(counts, "month", "left")
     return known.withColumn("each", F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH")))).select(
         F.last_day("each").alias("month_end"),
         F.coalesce(F.col("customer_count"), F.lit(0)).cast("long").alias("customer_count"),
         F.coalesce(F.col("high_risk_count"), F.lit(0)).cast("long").alias("high_risk_count"),
         F.coalesce(F.col("at_risk_exact"), F.lit(0)).cast("double").alias("revenue_at_risk"),
     )
+
+
+def churn_flag_backtest(ledger: DataFrame, threshold: float = RISK_THRESHOLD) -> DataFrame:
+    """For each month with sales: how many customers were flagged at its end and how many were stable,
+    and how many of each have bought again since, whatever the amount. The score knows nothing of
+    later sales; a customer has returned when the month of their latest purchase is a later one."""
+    sale_months, scored = month_end_states(ledger, threshold)
+    returned = F.col("last_month") > F.col("month")
+    counts = scored.groupBy("month").agg(
+        F.count_if("high_risk").alias("high_risk_count"),
+        F.count_if(F.col("high_risk") & returned).alias("high_risk_returned"),
+        F.count_if(~F.col("high_risk")).alias("stable_count"),
+        F.count_if(~F.col("high_risk") & returned).alias("stable_returned"),
+    )
+    return sale_months.join(counts, "month", "left").select(
+        F.last_day("month").alias("month_end"), *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in counts.columns[1:]])
+
+
+def retention_cohorts(ledger: DataFrame) -> DataFrame:
+    """Customers grouped by the month of their first purchase, and for each later month in which any of
+    them bought: how many did, their share of the cohort and their exact spend.
+
+    The ledger is reduced to one row per customer and month first; the cohort's size is the number of
+    its customers in their first month, so no second count is needed."""
+    month = F.trunc(F.col("ts").cast("date"), "month").alias("month")
+    months = ledger.where(F.col("customer").isNotNull()).groupBy("customer", month).agg(F.sum("amount").alias("spent"))
+    cohort = F.min("month").over(Window.partitionBy("customer")).alias("cohort")
+    active = months.select("month", "spent", cohort).groupBy("cohort", "month").agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("spent").alias("spent"))
+    size = F.max(F.when(F.col("month") == F.col("cohort"), F.col("active_customers"))).over(Window.partitionBy("cohort"))
+    return active.withColumn("cohort_size", size).select(
+        F.last_day("cohort").alias("cohort_month_end"), F.last_day("month").alias("month_end"),
+        F.months_between("month", "cohort").cast("int").alias("months_since"),
+        "cohort_size", "active_customers", (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
+        F.col("spent").cast("double").alias("revenue"),
+    )

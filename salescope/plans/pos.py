@@ -64,8 +64,7 @@ def pos_projections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pos_outreach_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """A win-back message per till customer naming the last item bought."""
-    ledger = pos_ledger(spark, data_dir)
-    return R.outreach_messages(R.customer_rfm(ledger), ledger)
+    return R.outreach_messages(pos_ledger(spark, data_dir))
 
 
 def store_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:

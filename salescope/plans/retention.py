@@ -60,8 +60,7 @@ def recovery_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outreach_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """A win-back message per customer."""
-    ledger = invoice_ledger(spark, data_dir)
-    return R.outreach_messages(R.customer_rfm(ledger), ledger)
+    return R.outreach_messages(invoice_ledger(spark, data_dir))
 
 
 def report_display_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +110,6 @@ FROM profile p LEFT JOIN items i USING (customer)"""
 
 REPORT_DISPLAY_TEXT_SQL = PROFILE_WITH + """,
 t AS (SELECT customer, recency_days, churn_risk_score,
-  CASE WHEN round_even(total_ltv, 0) < 0 THEN '-' ELSE '' END || format('{:,}', abs(round_even(total_ltv, 0))::BIGINT) AS v FROM profile)
+  CASE WHEN total_ltv < 0 THEN '-' ELSE '' END || format('{:,}', abs(round_even(total_ltv, 0))::BIGINT) AS v FROM profile)
 SELECT customer, 'INR ' || v AS ltv_inr, '₹' || v AS ltv_rupee, v AS ltv_plain, recency_days::VARCHAR || 'd' AS recency_short,
   recency_days::VARCHAR || ' days' AS recency_long, trunc(churn_risk_score)::BIGINT::VARCHAR || '%' AS risk_pct FROM t"""

@@ -7,9 +7,9 @@ import warnings
 import pytest
 
 from compare import assert_same_rows, data_dir
-from salescope.plans import approx, cross_sell, csv_export, invoicing, pos, projections, reports, retention, uploads
+from salescope.plans import approx, cross_sell, csv_export, customers, invoicing, pos, projections, reports, retention, uploads
 
-MODULES = [uploads, retention, cross_sell, projections, invoicing, pos, reports, approx, csv_export]
+MODULES = [uploads, retention, customers, cross_sell, projections, invoicing, pos, reports, approx, csv_export]
 
 
 def pairs():

@@ -68,7 +68,7 @@ def test_lists_and_totals(ledger):
 
 
 def test_outreach(ledger):
-    rows = {r.customer: r for r in R.outreach_messages(R.customer_rfm(ledger), ledger).collect()}
+    rows = {r.customer: r for r in R.outreach_messages(ledger).collect()}
     assert rows["A"].message == "Hi A, it's been a while! We wanted to restock your Ink. Can we help?"
     assert rows["B"].message == "Hi B, it's been a while! We wanted to check on your Ink. Can we help?"
     assert rows["D"].last_item == "Pad" and rows["E"].last_item == "Mug"
