@@ -15,6 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +39,23 @@ def _encoding(source: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=1)
+def _library(source: str) -> tokenizers.Tokenizer:
+    tokenizer = tokenizers.Tokenizer.from_str(source)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def token_ids(text: str, source: str) -> np.ndarray:
+    """The ids of ``text``. Very long runs of white space exceed the stack of the fast encoder's pattern
+    search; such texts are left to the slower tokenizers library, which gives the same ids."""
+    try:
+        return _encoding(source).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(_library(source).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0) -> None:
     """Write the ids of every document of ``docs`` (``doc_id``, ``text``), each followed by
     ``end_id``, to ``path``. A null or empty text has only the end id; rows without ``doc_id``
@@ -50,7 +68,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
     shared = spark.sparkContext.broadcast(source)
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, before, shard = _encoding(shared.value), 0, 0
+        before, shard = 0, 0
         doc_ids, found, size, part = [], [], 0, 0
 
         def row() -> pa.RecordBatch:
@@ -60,7 +78,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
 
         for batch in batches:
             for doc_id, text, part in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "part"))):
-                ids = encoding.encode_to_numpy(text or "", allowed_special="all")
+                ids = token_ids(text or "", shared.value)
                 doc_ids.append(doc_id)
                 found.append(np.append(ids, np.uint32(end_id)))
                 size += len(ids) + 1
