@@ -10,16 +10,18 @@ from __future__ import annotations
 import heapq
 import json
 import os
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache, lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
+from salescope.llm.hashing import slices
 from salescope.llm.lexicon import Lexicon, compiled, opened, shipped
 from salescope.llm.tables import corpus_table
 from salescope.sources.storage import materialize
@@ -28,8 +30,8 @@ from salescope.sources.storage import materialize
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Words of at least this share of the corpus are held in the lexicon.
 LEXICON_SHARE = 1 / 500_000
-#: Recently seen words whose ids a Python worker keeps; the memory is emptied when it is full.
-REMEMBERED_WORDS = 400_000
+#: Letters of recently seen words whose ids a Python worker keeps; the memory is emptied when it is full.
+REMEMBERED_LETTERS = 1_000_000
 #: Pieces of more bytes are merged one by one.
 LONG_PIECE = 32
 #: Stands for a pair of tokens that no vocabulary holds.
@@ -158,7 +160,10 @@ class Encoder:
         special = sorted(vocabulary.special, key=len, reverse=True)
         self._special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
         self._by_words = not any(c.isspace() for t in special for c in t)
+        self.spelled = vocabulary.tokens.__getitem__
+        self.decimal = {i: str(i) for i in vocabulary.tokens}.__getitem__
         self._seen: dict[str, bytes | None] = {}
+        self._letters = 0
 
     def _encoded(self, texts: Sequence[str]) -> list[bytes]:
         """Ids of texts of any kind: special tokens are set apart, the rest is cut into pieces;
@@ -181,6 +186,7 @@ class Encoder:
         break had no blank. None marks a word at whose edge stands white space, which may belong
         to a longer run."""
         plain = []
+        self._letters += sum(map(len, words))
         for word in words:
             body = word[1:] if word[:1] == "\n" else word
             if not body or body[0].isspace() or body[-1].isspace():
@@ -197,8 +203,9 @@ class Encoder:
 
     def _block(self, texts: Sequence[str]) -> list[bytes]:
         cut = [text.replace("\n", " \n").split(" ") if self._by_words else [""] for text in texts]
-        if len(self._seen) > REMEMBERED_WORDS:
+        if self._letters > REMEMBERED_LETTERS:
             self._seen.clear()
+            self._letters = 0
         self._learn({word for words in cut for word in words[1:] if word not in self._seen})
         ids, known = self._encoded([words[0] for words in cut]), self._seen.__getitem__
         whole = []
@@ -234,21 +241,27 @@ def lexicon_of(words: Iterable[str], vocabulary: Vocabulary) -> bytes:
     return compiled(dict(zip(known, vocabulary.merged(known))))
 
 
-def encode(texts: DataFrame, column: str, tokenizer: str, ids: str = "ids") -> DataFrame:
-    """``texts`` with the token ids of ``column`` as an integer array in the new column ``ids``.
-
-    Null and empty texts have no ids. An input column named like ``ids`` is replaced. The
+def shared_encoder(texts: DataFrame, column: str, tokenizer: str) -> Callable[[], Encoder]:
+    """A function that gives every task the encoder with the lexicon of the column's frequent words. The
     vocabulary (a bounded file) is read here and sent to the tasks."""
-    spark = texts.sparkSession
+    context = texts.sparkSession.sparkContext
     with open(tokenizer, encoding="utf-8") as file:
         source = file.read()
-    lexicon = shipped(spark.sparkContext, lexicon_of(frequent_words(texts, column), Vocabulary(source)))
-    shared = spark.sparkContext.broadcast(source)
+    lexicon = shipped(context, lexicon_of(frequent_words(texts, column), Vocabulary(source)))
+    shared = context.broadcast(source)
+    return lambda: _encoder(shared.value, lexicon)
+
+
+def encode(texts: DataFrame, column: str, tokenizer: str, ids: str = "ids") -> DataFrame:
+    """``texts`` with the token ids of ``column`` as an integer array in the new column ``ids``.
+
+    Null and empty texts have no ids. An input column named like ``ids`` is replaced."""
+    worker_encoder = shared_encoder(texts, column, tokenizer)
     kept = texts.drop(ids) if ids.lower() != column.lower() else texts
     order = [c for c in kept.columns if c.lower() != ids.lower()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value, lexicon)
+        encoder = worker_encoder()
         for batch in batches:
             found = encoder.ids([t or "" for t in batch.column(column).to_pylist()])
             ends = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
@@ -278,16 +291,33 @@ def decode(tokens: DataFrame, ids: str, tokenizer: str, text: str = "text") -> D
     return tokens.mapInArrow(run, tokens.select(*order).schema.add(text, "string"))
 
 
-def ids_digest(ids: Column) -> Column:
-    """SHA-256 of the decimal ids joined by commas."""
-    return F.sha2(F.array_join(ids.cast("array<string>"), ","), 256)
+def round_trips(texts: DataFrame, column: str, tokenizer: str) -> DataFrame:
+    """``texts`` without ``column``, but with what encoding and decoding it gives: ``n_tokens``, and the SHA-256
+    of the decimal ids joined by commas and of the decoded text. Null texts are empty.
+
+    One worker takes each text through all steps, a few texts at a time, and only digests leave it."""
+    worker_encoder = shared_encoder(texts, column, tokenizer)
+    order = [c for c in texts.columns if c.lower() not in (column.lower(), "n_tokens", "ids_sha256", "decoded_sha256")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = worker_encoder()
+        spelled, decimal = encoder.spelled, encoder.decimal
+        for batch in batches:
+            rows: list[tuple[int, str, str]] = []
+            for a, b in slices(batch.column(column)):
+                for found in encoder.ids([t or "" for t in batch.column(column).slice(a, b - a).to_pylist()]):
+                    ids = np.frombuffer(found, np.int32).tolist()
+                    text = b"".join(map(spelled, ids)).decode("utf-8", "replace").encode()
+                    rows.append((len(ids), sha256(",".join(map(decimal, ids)).encode()).hexdigest(), sha256(text).hexdigest()))
+            n, of_ids, of_text = zip(*rows) if rows else ((), (), ())
+            digests = [pa.array(n, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_text, pa.string())]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in order), *digests], [*order, "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    schema = texts.select(*order).schema.add("n_tokens", "long").add("ids_sha256", "string").add("decoded_sha256", "string")
+    return texts.mapInArrow(run, schema)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again: number of tokens, digest of the ids and digest
     of the decoded text. One row per document row; a null text counts as empty."""
-    tokenizer = tokenizer_file()
-    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    ids = encode(docs, "text", tokenizer).select("doc_id", "ids")
-    digests = ids.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), ids_digest(F.col("ids")).alias("ids_sha256"))
-    return decode(digests, "ids", tokenizer, "decoded").select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return round_trips(corpus_table(spark, data_dir, "documents").select("doc_id", "text"), "text", tokenizer_file())
