@@ -21,6 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from salescope.llm.bitmaps import bitmap_of, has
 from salescope.llm.hashing import mixed, run_hashes, slices, text_bytes
 from salescope.llm.tables import corpus_table
 from salescope.sources.storage import materialize
@@ -34,7 +35,6 @@ PERFECT = 1_000_000
 #: Beginnings of each language that are grown at first, and by how much the frontier widens.
 FRONTIER = 4 * PHRASES
 WIDENED = 8
-BITS = 27
 #: Words that are counted together before they go to Spark.
 BLOCK_WORDS = 1_000_000
 
@@ -121,26 +121,17 @@ class Need(NamedTuple):
 
 
 def marked(phrases: DataFrame, size: int) -> Broadcast:
-    """A bitmap of 2**BITS bits that marks the column ``phrase``, phrases of ``size`` words each."""
+    """A bitmap that marks the column ``phrase``, phrases of ``size`` words each."""
 
-    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64).reshape(-1, size)
             hashes = ids[:, 0]
             for k in range(1, size):
                 hashes = mixed(hashes * np.uint64(31) + ids[:, k])
-            bit = hashes >> np.uint64(64 - BITS)
-            yield pa.RecordBatch.from_arrays([pa.array((bit >> np.uint64(6)).astype(np.int32)), pa.array((np.uint64(1) << (bit & np.uint64(63))).view(np.int64))], ["slot", "bits"])
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64))], ["hash"])
 
-    rows = phrases.select("phrase").mapInArrow(bits, "slot int, bits long").groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
-    bitmap = np.zeros(1 << (BITS - 6), np.uint64)
-    bitmap[rows["slot"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
-    return phrases.sparkSession.sparkContext.broadcast(bitmap)
-
-
-def _has(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    bit = hashes >> np.uint64(64 - BITS)
-    return (bitmap[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+    return bitmap_of(phrases.select("phrase").mapInArrow(hashed, "hash long"))
 
 
 def count_phrases(docs: DataFrame, length: int, needs: list[Need], least: int) -> DataFrame:
@@ -154,7 +145,7 @@ def count_phrases(docs: DataFrame, length: int, needs: list[Need], least: int) -
                 n = max(len(words.ids) - length + 1, 0)
                 fit = words.piece[:n] == words.piece[length - 1 :]
                 for need in needs:
-                    known = _has(need.marks.value, _phrase_hashes(words.ids, need.size))
+                    known = has(need.marks.value, _phrase_hashes(words.ids, need.size))
                     parts = [known[k : k + n] for k in range(length - need.size + 1)]
                     fit &= (np.logical_and if need.all else np.logical_or).reduce(parts)
                 at = np.flatnonzero(fit)
