@@ -35,6 +35,21 @@ def monthly_revenue(ledger: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return filled.select(*keys, F.last_day("each").alias("month_end"), revenue.cast("double").alias("revenue"))
 
 
+def revenue_restatements(ledger: DataFrame, known_at: str) -> DataFrame:
+    """How much of each month's revenue was known when: per month of sale and month in which rows became
+    known (by their time ``known_at``) the rows and revenue added, the revenue known by then and its
+    share of all revenue of the month of sale, null when that is 0."""
+    known = F.trunc(F.col(known_at).cast("date"), "month").alias("known")
+    added = ledger.groupBy(_month().alias("month"), known).agg(F.count(F.lit(1)).alias("line_count"), F.sum("amount").alias("added"))
+    upto = Window.partitionBy("month").orderBy("known").rowsBetween(Window.unboundedPreceding, 0)
+    sums = added.withColumn("so_far", F.sum("added").over(upto)).withColumn("whole", F.sum("added").over(Window.partitionBy("month")))
+    so_far, whole = F.col("so_far").cast("double"), F.col("whole").cast("double")
+    return sums.select(
+        F.last_day("month").alias("month_end"), F.last_day("known").alias("known_month_end"), "line_count",
+        F.col("added").cast("double").alias("revenue_added"), so_far.alias("revenue_known"),
+        F.when(whole != 0, so_far / whole).alias("share_known"))
+
+
 def seasonality(ledger: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Mean line amount per month of the year, all years pooled (per key if given); months
     without rows are absent. ``month_name`` is the full English name."""

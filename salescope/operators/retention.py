@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.display import DASHBOARD_FLAGS, outreach_message, risk_flag, whole_with_separators
+from salescope.operators.cross_sell import CrossSell
 from salescope.operators.ranking import with_rank
 from salescope.sources.storage import materialize
 
@@ -270,3 +271,57 @@ def retention_cohorts(ledger: DataFrame) -> DataFrame:
         "cohort_size", "active_customers", (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
         F.col("spent").cast("double").alias("revenue"),
     )
+
+
+def revenue_change_drivers(ledger: DataFrame) -> DataFrame:
+    """Why revenue changed from each month to the next: the change and the number of customers by driver.
+    Customers are ``new``, ``returned`` after a month or more without a purchase, ``lost`` (they bought in
+    the month before only) or buy ``more``, ``less`` or the ``same``; rows without a customer are their own
+    driver and count no customers.
+
+    Each customer's months are compared with the one before along a window per customer, so a customer
+    has at most two rows per month of theirs: one for it, and one for the month after if they skip it."""
+    month = F.trunc(F.col("ts").cast("date"), "month").alias("month")
+    spent = materialize(ledger.groupBy("customer", month).agg(F.sum("amount").alias("spent")), "customer_months")
+    last = spent.agg(F.max("month")).scalar()
+    history = Window.partitionBy("customer").orderBy("month")
+    months = spent.select(
+        "*", last.alias("last"), F.lag(F.struct("month", "spent")).over(history).alias("before"), F.lead("month").over(history).alias("following"))
+    next_month = F.add_months("month", 1)
+    steady = F.add_months("before.month", 1) == F.col("month")
+    change = F.when(steady, F.col("spent") - F.col("before.spent")).otherwise(F.col("spent"))
+    driver = (
+        F.when(F.col("before").isNull(), "new").when(~steady, "returned")
+        .when(change > 0, "more").when(change < 0, "less").otherwise("same"))
+    own = F.struct(F.col("month"), driver.alias("driver"), change.alias("change"))
+    skips = (next_month <= F.col("last")) & F.coalesce(F.col("following") != next_month, F.lit(True))
+    lost = F.struct(next_month.alias("month"), F.lit("lost").alias("driver"), (-F.col("spent")).alias("change"))
+    events = months.select("customer", F.explode(F.array_compact(F.array(own, F.when(skips, lost)))).alias("event"))
+    known = F.col("customer").isNotNull()
+    by_driver = events.groupBy("event.month", F.when(known, F.col("event.driver")).otherwise("no customer").alias("driver"))
+    return by_driver.agg(F.count("customer").alias("customer_count"), F.sum("event.change").cast("double").alias("revenue_change")).select(
+        F.last_day("month").alias("month_end"), "driver", "customer_count", "revenue_change")
+
+
+def customer_action_sheet(ledger: DataFrame) -> DataFrame:
+    """One row per customer for the sales team: value, recency and score, a risk flag, the win-back message
+    (null without a product) and ``offers``, the products that buyers of the same things also bought and
+    this customer never did, in text order.
+
+    The ledger is read once, into a row per customer and product; the profile, the last products
+    and the baskets all come from that table."""
+    pairs = materialize(
+        ledger.groupBy("customer", "product").agg(F.max("ts").alias("ts"), F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("amount")),
+        "customer_products")
+    last = F.max(F.when(F.col("product").isNotNull(), F.struct("ts", "product"))).getField("product")
+    totals = pairs.groupBy("customer").agg(
+        F.max("ts").alias("last_ts"), F.sum("lines").alias("frequency_count"), F.sum("amount").alias("ltv_exact"), last.alias("last_item"))
+    bought = pairs.where(F.col("product").isNotNull())
+    counts = bought.groupBy("product").agg(F.sum("lines").alias("line_count"))
+    targets = CrossSell(bought, line_counts=counts, masks_from=bought).targets()
+    offers = targets.groupBy("customer").agg(F.sort_array(F.collect_set("partner")).alias("offers"))
+    score = F.col("churn_risk_score")
+    return score_totals(materialize(totals, "customer_totals"), ["last_item"]).join(offers, "customer", "left").select(
+        "customer", "total_ltv", "recency_days", "churn_risk_score", risk_flag(score, RISK_THRESHOLD).alias("risk_flag"),
+        outreach_message(F.col("customer"), score, F.col("last_item"), URGENT_THRESHOLD).alias("message"),
+        F.coalesce("offers", F.array().cast("array<string>")).alias("offers"))

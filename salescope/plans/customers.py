@@ -9,7 +9,8 @@ from salescope.operators import retention as R
 from salescope.operators import spellings as SP
 from salescope.plans.ledgers import invoice_ledger, pos_ledger
 from salescope.plans.pos import CLEAN_POS_LEDGER_SQL
-from salescope.plans.sql_parts import CLEAN_INVOICE_LEDGER_SQL, profile_sql
+from salescope.plans.retention import OUTREACH_MESSAGES_SQL
+from salescope.plans.sql_parts import CLEAN_INVOICE_LEDGER_SQL, cross_sell_sql, invoice_ledger_sql, profile_sql
 
 
 def customer_spelling_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +35,16 @@ def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.retention_cohorts(invoice_ledger(spark, data_dir))
 
 
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why revenue rose or fell from one month to the next."""
+    return R.revenue_change_drivers(invoice_ledger(spark, data_dir))
+
+
+def customer_action_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's value and risk, the message to send and the products to offer."""
+    return R.customer_action_sheet(invoice_ledger(spark, data_dir))
+
+
 _MERGED = """counts AS (SELECT customer, count(*) AS line_count, trim(regexp_replace(lower(nfc_normalize(customer)), ' +', ' ', 'g')) AS plain
   FROM ledger WHERE customer IS NOT NULL GROUP BY customer),
 merged AS (SELECT customer, line_count, first_value(customer) OVER (PARTITION BY plain ORDER BY line_count DESC, customer) AS merged_customer FROM counts)"""
@@ -68,3 +79,23 @@ SELECT last_day(cohort) AS cohort_month_end, last_day(date_trunc('month', ts)::D
   count(DISTINCT customer)::BIGINT AS active_customers, count(DISTINCT customer)::DOUBLE / any_value(cohort_size) AS retention,
   sum(amount)::DOUBLE AS revenue
 FROM ledger JOIN won USING (customer) JOIN sizes USING (cohort) GROUP BY ALL"""
+
+REVENUE_CHANGE_DRIVERS_SQL = f"""WITH ledger AS ({CLEAN_INVOICE_LEDGER_SQL}),
+spent AS (SELECT customer, date_trunc('month', ts)::DATE AS m, sum(amount) AS s FROM ledger GROUP BY ALL),
+span AS (SELECT min(m) AS lo, max(m) AS hi FROM spent),
+each AS (SELECT DISTINCT customer, x.m::DATE AS m FROM spent, span, unnest([spent.m, (spent.m + INTERVAL 1 MONTH)::DATE]) x(m) WHERE x.m <= hi),
+c AS (SELECT e.customer, e.m, now.s AS now, before.s AS before,
+  (SELECT min(m) FROM spent f WHERE f.customer = e.customer) AS first_month
+  FROM each e LEFT JOIN spent now ON now.customer IS NOT DISTINCT FROM e.customer AND now.m = e.m
+  LEFT JOIN spent before ON before.customer IS NOT DISTINCT FROM e.customer AND before.m = e.m - INTERVAL 1 MONTH),
+d AS (SELECT *, CASE WHEN customer IS NULL THEN 'no customer' WHEN now IS NULL THEN 'lost' WHEN first_month = m THEN 'new'
+  WHEN before IS NULL THEN 'returned' WHEN now > before THEN 'more' WHEN now < before THEN 'less' ELSE 'same' END AS driver FROM c)
+SELECT last_day(m) AS month_end, driver, count(customer)::BIGINT AS customer_count,
+  sum(COALESCE(now, 0) - COALESCE(before, 0))::DOUBLE AS revenue_change FROM d GROUP BY m, driver"""
+
+CUSTOMER_ACTION_SHEET_SQL = f"""WITH messages AS ({OUTREACH_MESSAGES_SQL}),
+profiles AS ({profile_sql(invoice_ledger_sql())} SELECT * FROM profile),
+offered AS ({cross_sell_sql(CLEAN_INVOICE_LEDGER_SQL)} SELECT customer, list_sort(list(DISTINCT partner)) AS offers FROM targets GROUP BY customer)
+SELECT customer, total_ltv, recency_days, p.churn_risk_score, CASE WHEN p.churn_risk_score > 70 THEN '🚩 HIGH RISK' ELSE '✅ STABLE' END AS risk_flag,
+  message, COALESCE(offers, []::VARCHAR[]) AS offers
+FROM profiles p JOIN messages m USING (customer) LEFT JOIN offered USING (customer)"""

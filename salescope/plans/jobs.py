@@ -162,3 +162,11 @@ def analyze_csv(
         "cross_sell": cross_sell(spark, ledger, f"{out_dir}/cross_sell", has_product=roles.product is not None),
         "projections": projections(spark, ledger, f"{out_dir}/projections"),
     }
+
+
+def csv_report(found: dict[str, DataFrame]) -> DataFrame:
+    """The tables of :func:`analyze_csv` as one report, every line tagged with its ``section``; columns that a
+    section lacks are null."""
+    opportunities = found["cross_sell"].select(F.lit("opportunities").alias("section"), "*")
+    lines = found["retention"].unionByName(opportunities, allowMissingColumns=True)
+    return lines.unionByName(found["projections"], allowMissingColumns=True)

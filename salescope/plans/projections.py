@@ -40,6 +40,11 @@ def revenue_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return FC.forecast_backtest(monthly_revenue(spark, data_dir))
 
 
+def monthly_revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's revenue was known when, as files arrive late."""
+    return P.revenue_restatements(invoice_ledger(spark, data_dir, keep=("Uploaded_At",)), "Uploaded_At")
+
+
 def monthly_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-filled monthly revenue of each product category."""
     ledger = invoice_ledger(spark, data_dir, with_category=True)
@@ -78,3 +83,11 @@ PEAK_AND_LEAN_MONTH_SQL = f"""WITH s AS ({SEASONALITY_SQL})
 SELECT p.month_num AS peak_month_num, p.month_name AS peak_month, l.month_num AS lean_month_num, l.month_name AS lean_month
 FROM (SELECT * FROM s ORDER BY avg_amount DESC, month_num LIMIT 1) p,
      (SELECT * FROM s ORDER BY avg_amount, month_num LIMIT 1) l"""
+
+MONTHLY_REVENUE_RESTATEMENTS_SQL = f"""WITH ledger AS ({invoice_ledger_sql(more="Uploaded_At")}),
+added AS (SELECT last_day(ts::DATE) AS month_end, last_day(Uploaded_At::DATE) AS known_month_end, count(*)::BIGINT AS line_count,
+  sum(amount) AS added FROM ledger GROUP BY ALL)
+SELECT month_end, known_month_end, line_count, added::DOUBLE AS revenue_added,
+  (sum(added) OVER (PARTITION BY month_end ORDER BY known_month_end))::DOUBLE AS revenue_known,
+  revenue_known / nullif((sum(added) OVER (PARTITION BY month_end))::DOUBLE, 0) AS share_known
+FROM added"""

@@ -30,10 +30,10 @@ INVOICE_TS_SQL = f"""CASE
        THEN try_strptime({_DATE}, ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S']) END"""
 
 
-def invoice_ledger_sql(amount_column: str = "Unit_Price", product_column: str = "SKU_ID") -> str:
+def invoice_ledger_sql(amount_column: str = "Unit_Price", product_column: str = "SKU_ID", more: str = "Payment_Terms") -> str:
     return f"""SELECT * FROM (SELECT ({INVOICE_TS_SQL})::TIMESTAMP AS ts, {nm('Customer_ID')} AS customer,
   {nm(product_column)} AS product, {amount_sql(amount_column)} AS amount, Invoice_ID, Quantity, Upload_ID,
-  {nm('Product_Category')} AS category
+  {nm('Product_Category')} AS category, {more}
   FROM invoice_uploads) WHERE ts IS NOT NULL"""
 
 

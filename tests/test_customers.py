@@ -88,3 +88,14 @@ def test_forecasts_know_nothing_of_their_month(spark):
 def test_negative_totals_keep_their_sign(spark):
     profile = spark.createDataFrame([("A", x, 1, 5.0) for x in (-0.3, -0.5, 0.0, -1234.5, 2.5)], "customer string, total_ltv double, recency_days long, churn_risk_score double")
     assert [r.ltv_plain for r in R.report_display_text(profile).collect()] == ["-0", "-0", "0", "-1,234", "2"]
+
+
+def test_why_revenue_changed(spark):
+    sales = SALES + [("2025-02-10", "D", 5), ("2025-03-10", "D", 5), ("2025-03-11", "C", 6), ("2025-04-11", "C", 2)]
+    rows = sorted((str(r[0])[:7], *r[1:]) for r in R.revenue_change_drivers(ledger_of(spark, sales)).collect())
+    assert rows == [
+        ("2025-01", "new", 2, 22.0),
+        ("2025-02", "less", 1, -9.0), ("2025-02", "lost", 1, -15.0), ("2025-02", "new", 2, 9.0),
+        ("2025-03", "lost", 1, 2.0), ("2025-03", "more", 1, 2.0), ("2025-03", "same", 1, 0.0),
+        ("2025-04", "less", 1, -4.0), ("2025-04", "lost", 1, -5.0), ("2025-04", "no customer", 0, 50.0), ("2025-04", "returned", 2, 4.0),
+    ]
