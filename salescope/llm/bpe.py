@@ -31,7 +31,7 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 #: Words of at least this share of the corpus are held in the lexicon.
 LEXICON_SHARE = 1 / 500_000
 #: Letters of recently seen words whose ids a Python worker keeps; the memory is emptied when it is full.
-REMEMBERED_LETTERS = 1_000_000
+REMEMBERED_LETTERS = 4_000_000
 #: Pieces of more bytes are merged one by one.
 LONG_PIECE = 32
 #: Stands for a pair of tokens that no vocabulary holds.
