@@ -53,9 +53,11 @@ def test_no_python_outside_forecast(spark, fn):
     assert not any(node in text for node in PYTHON_NODES)
 
 
-def test_forecast_uses_arrow_batches(spark):
-    text = plan(build(projections.revenue_forecast_by_customer, spark))
-    assert "MapInPandas" in text and "BatchEvalPython" not in text
+def test_forecast_in_place_with_arrow_batches(spark):
+    """Series are fitted in Arrow batches where they were packed: one scan, no join back to them."""
+    text = plan(build(projections.revenue_forecast_by_customer, spark)).split("== Initial Plan ==")[0]
+    assert "ArrowEvalPython" in text and "BatchEvalPython" not in text
+    assert "Join" not in text and len(_scans(text)) == 1
 
 
 def test_sample_limited_before_shuffle(spark):
