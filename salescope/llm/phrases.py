@@ -36,7 +36,9 @@ PERFECT = 1_000_000
 FRONTIER = 4 * PHRASES
 WIDENED = 8
 #: Words that are counted together before they go to Spark.
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 500_000
+#: Texts that a worker reads at a time, and rows that it hands over at a time.
+BATCH_TEXTS, BATCH_ROWS = 500, 50_000
 
 
 def _letter_codes() -> np.ndarray:
@@ -93,8 +95,14 @@ def _phrase_hashes(ids: np.ndarray, length: int) -> np.ndarray:
     return found
 
 
-def _counted_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _in_parts(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
+def _counted_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _in_parts(batches, BATCH_TEXTS):
         langs = batch.column("lang")
         for words in _read(batch):
             ids, at, n = np.unique(words.ids, return_index=True, return_counts=True)
@@ -139,8 +147,8 @@ def count_phrases(docs: DataFrame, length: int, needs: list[Need], least: int) -
     ``needs`` and occur at least ``least`` times."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held: list[list[np.ndarray]] = []
+        held: list[list[np.ndarray]] = []
+        for batch in _in_parts(batches, BATCH_TEXTS):
             for words in _read(batch):
                 n = max(len(words.ids) - length + 1, 0)
                 fit = words.piece[:n] == words.piece[length - 1 :]
@@ -153,7 +161,7 @@ def count_phrases(docs: DataFrame, length: int, needs: list[Need], least: int) -
                 if sum(len(x[0]) for x in held) > BLOCK_WORDS:
                     yield summed(held)
                     held = []
-            yield summed(held)
+        yield summed(held)
 
     def summed(held: list[list[np.ndarray]]) -> pa.RecordBatch:
         ids = [np.concatenate([x[k] for x in held] or [np.zeros(0, np.uint64)]) for k in range(length)]
@@ -163,7 +171,7 @@ def count_phrases(docs: DataFrame, length: int, needs: list[Need], least: int) -
         _, at, n = np.unique(hashes, return_index=True, return_counts=True)
         return pa.RecordBatch.from_arrays([_phrases([x[at] for x in ids]), pa.array(n)], ["phrase", "n"])
 
-    rows = docs.select("text", "lang_hash").mapInArrow(count, "phrase binary, n long")
+    rows = docs.select("text", "lang_hash").mapInArrow(lambda batches: _in_parts(count(batches), BATCH_ROWS), "phrase binary, n long")
     found = rows.groupBy("phrase").agg(F.sum("n").alias("a")).filter(F.col("a") >= least)
     return materialize(found, f"phrases-of-{length}")
 
