@@ -16,6 +16,7 @@ from salescope.operators import uploads as U
 from salescope.operators.ledger import quarantine_bad_times
 from salescope.plans.ledgers import invoice_ledger_from
 from salescope.sources.schemas import INVOICE_UPLOADS
+from salescope.sources.storage import remove_folder, stored_table
 
 
 def upload_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -168,20 +169,24 @@ def read_profile(spark: SparkSession, path: str) -> DataFrame:
     return R.score_totals(latest).select(*R.PROFILE_COLUMNS)
 
 
-def live_cross_sell(stream: DataFrame, out_dir: str, checkpoint: str, until_done: bool = True, n: int = X.TOP_N) -> StreamingQuery:
-    """Keep the table published at ``out_dir/opportunities`` equal to the cross-sell table of everything seen. The
-    state is the line count of each distinct (customer, product) pair, from which each
-    batch re-derives the top products, baskets and opportunities."""
-    ledger = invoice_ledger_from(stream, keep=())
-    pairs = X.pair_line_counts(ledger)
-
-    publish = _Publisher(f"{out_dir}/opportunities")
+def live_cross_sell(stream: DataFrame, out_dir: str, checkpoint: str, until_done: bool = True) -> StreamingQuery:
+    """Keep the baskets of everything seen under ``out_dir/baskets``; :func:`read_opportunities` offers products
+    from them. The line count of each (customer, product) pair is keyed streaming state, and a batch
+    writes only the pairs that it changed, so the offers are current after each upload at the
+    cost of that upload, however many customers there are."""
+    pairs = X.pair_line_counts(invoice_ledger_from(stream, keep=()))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("product").agg(F.sum("lines").alias("line_count"))
-        job = X.CrossSell(batch, n=n, line_counts=counts, masks_from=batch)
-        publish(job.opportunities())
-        # The batch's intermediates are no longer read once its result is published.
-        job.release()
+        batch.write.mode("overwrite").parquet(f"{out_dir}/baskets/batch_id={batch_id}")
+
+    return _run(pairs.writeStream.outputMode("update").foreachBatch(write), checkpoint, until_done)
 
-    return _complete(pairs, write, checkpoint, until_done)
+
+def read_opportunities(spark: SparkSession, path: str, n: int = X.TOP_N) -> DataFrame:
+    """The current cross-sell table from the changes that :func:`live_cross_sell` wrote. Lines are only ever
+    added to a pair, so its highest count is the latest."""
+    changes = spark.read.parquet(path)
+    pairs, folder = stored_table(changes.groupBy("customer", "product").agg(F.max("lines").alias("lines")), "live_baskets")
+    job = X.CrossSell(pairs, n=n, line_counts=pairs.groupBy("product").agg(F.sum("lines").alias("line_count")), masks_from=pairs)
+    remove_folder(spark, folder)  # the job has stored what it needs of it
+    return job.opportunities()

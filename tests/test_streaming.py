@@ -7,6 +7,7 @@ from datetime import datetime
 
 import pytest
 
+from salescope.operators import cross_sell as X
 from salescope.operators import retention as R
 from salescope.operators import uploads as U
 from salescope.plans.ledgers import invoice_ledger_from
@@ -85,6 +86,18 @@ def test_live_profile_writes_changed_customers_only(spark, scratch):
     assert {r.customer for r in spark.read.parquet(f"{out}/profile/batch_id=1").collect()} == second
 
 
+def test_live_cross_sell_is_current_after_each_upload(spark, scratch):
+    rows = made_up_uploads()
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    for upload in (1, 2):
+        land(spark, rows, landing, [upload])
+        S.live_cross_sell(S.upload_stream(spark, landing + "/upload=*"), out, f"{scratch}/ckpt")
+        seen = invoice_ledger_from(spark.createDataFrame([r for r in rows if r[9] <= upload], INVOICE_UPLOADS))
+        assert same(S.read_opportunities(spark, f"{out}/baskets"), X.CrossSell(seen).opportunities())
+        changed = spark.read.parquet(f"{out}/baskets/batch_id={upload - 1}").count()
+        assert changed == len({(r[1], r[3]) for r in rows if r[9] == upload and r[2] != "bad"})
+
+
 def test_new_checkpoint_publishes_what_readers_see(spark, scratch):
     rows = made_up_uploads()
     landing, out = f"{scratch}/landing", f"{scratch}/out"
