@@ -23,7 +23,7 @@ BUCKET_ROWS = 2000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:
-    """``sizes`` (one row per ``source`` with ``source_size``) with the column ``target``.
+    """``sizes`` (one row per ``source`` with ``source_size``, ``docs`` and ``middle``, its mean key) with the column ``target``.
 
     The sum of all sizes is shared by weight; a source's target stops at ``max_epochs`` times its
     size, and the excess goes to the others by weight until none is above its limit. The sources
@@ -34,13 +34,13 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS,
     limit = F.col("source_size") * max_epochs
     everything = Window.partitionBy(F.lit(0))
     before = Window.orderBy(F.col("limit") / F.col("weight"), F.col("source").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = sizes.select("source", "source_size", "docs", limit.cast("double").alias("limit"), weight.alias("weight"))
+    ranked = sizes.select("source", "source_size", "docs", "middle", limit.cast("double").alias("limit"), weight.alias("weight"))
     left = F.sum("source_size").over(everything) - F.coalesce(F.sum("limit").over(before), F.lit(0.0))
     heavier = F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0.0))
     level = ranked.select("*", (left / heavier).alias("level"))
     # the first source whose limit is above its share fixes the level for it and all after it
     final = F.min(F.when(F.col("limit") >= F.col("level") * F.col("weight"), F.struct(F.col("limit") / F.col("weight"), "level"))).over(everything)["level"]
-    return level.select("source", "source_size", "docs", F.least("limit", F.coalesce(final * F.col("weight"), "limit")).alias("target"))
+    return level.select("source", "source_size", "docs", "middle", F.least("limit", F.coalesce(final * F.col("weight"), "limit")).alias("target"))
 
 
 def quality_weight(text: Column) -> Column:
@@ -60,6 +60,12 @@ def _drawn(docs: DataFrame, weight: Column | None) -> dict[str, Column]:
     return {"source": F.col("source"), "size": size, "place": F.struct(key.alias("key"), F.col("doc_id").alias("id"), size.alias("size"))}
 
 
+def key_spread(key: Column, middle: Column) -> Column:
+    """Keys with the mean ``middle``, spread over 0 to 1 in their order. With any weights from 0.1 to 1, no
+    stretch holds more than about 3 times its share of them."""
+    return key / (key + F.greatest(middle, F.lit(1e-9)))
+
+
 def mixed(docs: DataFrame, weight: Column | None = None) -> DataFrame:
     """``row`` (all columns of ``docs``), ``size``, ``source_size``, ``target`` and ``times``: how
     often the mix takes the document.
@@ -79,13 +85,12 @@ def mixed(docs: DataFrame, weight: Column | None = None) -> DataFrame:
 def _cut_plan(keys: DataFrame) -> DataFrame:
     """Per source its target, complete epochs and the ``last`` place that the rest of the target
     reaches. Running sums are formed in buckets of keys and over the buckets' sums."""
-    sizes = keys.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("docs"))
+    sizes = keys.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("docs"), F.avg("place.key").alias("middle"))
     plan = source_targets(sizes).withColumnRenamed("source", "of")
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     plan = plan.withColumn("epochs", epochs).withColumn("budget", F.col("target") - F.col("epochs") * F.col("source_size"))
     plan = materialize(plan, "mixing-targets")
-    # exponential keys spread evenly over 0 to 1 after this, whatever the weights' scale
-    bucket = F.floor((1 - F.exp(-0.9 * F.col("place.key"))) * F.ceil(F.col("docs") / BUCKET_ROWS))
+    bucket = F.floor(key_spread(F.col("place.key"), F.col("middle")) * F.ceil(F.col("docs") / BUCKET_ROWS))
     dealt = keys.join(plan, F.col("source").eqNullSafe(F.col("of"))).select("of", "size", "place", "budget", bucket.alias("bucket"))
     earlier = Window.partitionBy("of").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     sums = dealt.groupBy("of", "bucket").agg(F.sum("size").alias("sum"))
@@ -95,7 +100,7 @@ def _cut_plan(keys: DataFrame) -> DataFrame:
     placed = placed.join(starts, F.col("of").eqNullSafe(F.col("in")) & (F.col("bucket") == F.col("b")))
     fits = F.col("start") + F.col("before") + F.col("size") / 2 <= F.col("budget")
     last = placed.filter(fits).groupBy(F.col("of").alias("in")).agg(F.max("place").alias("last"))
-    return materialize(plan.join(last, F.col("of").eqNullSafe(F.col("in")), "left").drop("in", "docs", "budget"), "mixing-plan")
+    return materialize(plan.join(last, F.col("of").eqNullSafe(F.col("in")), "left").drop("in", "docs", "middle", "budget"), "mixing-plan")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

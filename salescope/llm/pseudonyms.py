@@ -7,6 +7,8 @@ linked, and the holder of the key can undo it."""
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -241,8 +243,13 @@ def pseudonymized(docs: DataFrame, key: str) -> DataFrame:
 
 
 def session_key(spark: SparkSession) -> str:
-    """The secret key of the session. Without one, pseudonyms are linked but not secret."""
-    return spark.conf.get(KEY_SETTING, "no secret key set")
+    """The secret key of the session. Where none is set, a random one is made and kept in the session, so
+    its pseudonyms are linked, but nobody else can undo them or link later ones."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set(KEY_SETTING, key)
+    return key
 
 
 def document_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:

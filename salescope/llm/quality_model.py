@@ -168,7 +168,7 @@ def fitted(rows: list[tuple[np.ndarray, np.ndarray]], junk: np.ndarray) -> Quali
 
 def fit(docs: DataFrame, max_rows: int = FIT_ROWS) -> QualityModel:
     """Learn from the texts of ``docs``: vote counts over all of them, the scorer from a sample
-    of about ``max_rows`` drawn by a hash of the text."""
+    of different ones, about ``max_rows`` at most, drawn by a hash of the text."""
     texts = docs.select("text").filter(F.length("text") > 0)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,15 +184,16 @@ def fit(docs: DataFrame, max_rows: int = FIT_ROWS) -> QualityModel:
         return fitted([], np.zeros(0))
     junk = dict(zip(patterns.tolist(), junk_probability(patterns, counts).tolist()))
     part = min(1.0, max_rows / counts.sum())
+    schema = pa.schema({"junk": pa.float64(), "feature": pa.list_(pa.int64()), "share": pa.list_(pa.float64())})
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 text = batch.column("text").slice(i, 1)
                 _, feature, share = shapes(text)
-                yield pa.RecordBatch.from_pylist([{"junk": junk[int(votes(text)[0])], "feature": feature.tolist(), "share": share.tolist()}])
+                yield pa.RecordBatch.from_pylist([{"junk": junk[int(votes(text)[0])], "feature": feature.tolist(), "share": share.tolist()}], schema)
 
-    sample = texts.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(part * (1 << 30)))
+    sample = texts.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(part * (1 << 30))).distinct()
     table = sample.mapInArrow(described, "junk double, feature array<long>, share array<double>").toArrow().combine_chunks()
     pairs = [(f.values.to_numpy(), s.values.to_numpy()) for f, s in zip(table.column("feature"), table.column("share"))]
     return fitted(pairs, table.column("junk").to_numpy())

@@ -18,7 +18,8 @@ from salescope.llm.tables import SPACE, corpus_table, let, packed
 SAMPLE_ROWS = 1000
 MIN_WORDS = 50
 
-#: Common short words of English, German, French and Spanish; running text is full of them.
+LANGUAGES = ("en", "de", "fr", "es")
+#: Common short words of these languages; running text is full of them.
 COMMON_WORDS = (
     "the of and to in is that it for was on are as with be by this "
     "der die und das den von zu mit ist ein eine im "
@@ -36,14 +37,24 @@ def _share(part: Column, of: Column) -> Column:
     return part / F.greatest(of, F.lit(1))
 
 
-#: What rejects a text, by the name of the measure. Each takes the text.
+#: Words repeat more the longer a text is, so their variety is measured in stretches of so many words.
+STRETCH_WORDS = 1000
+
+
+def _variety(words: Column) -> Column:
+    """Different words per word, each stretch counted by itself."""
+    return _share(F.size(F.array_distinct(F.transform(words, lambda w, i: F.xxhash64(w, F.floor(i / STRETCH_WORDS))))), F.size(words))
+
+
+#: What rejects a text, by the name of the measure. Each takes the text and its language.
 RULES = {
-    "capitals": lambda t: _share(F.regexp_count(t, F.lit("[A-Z]")), F.length(t)) > 0.4,
-    "symbols": lambda t: _share(F.regexp_count(t, F.lit(r"[#*$%&|<>{}\[\]\\^~]")), F.length(t)) > 0.03,
-    "exclamations": lambda t: _share(F.regexp_count(t, F.lit("!")), F.length(t)) > 0.03,
-    "letters": lambda t: _share(F.regexp_count(t, F.lit(r"[\p{L}]{2,}")), F.regexp_count(t, F.lit(r"\s+")) + 1) < 0.5,
-    "repeated words": lambda t: let(words_of(t), lambda w: _share(F.size(F.array_distinct(w)), F.size(w)) < 0.08),
-    "common words": lambda t: let(
+    "capitals": lambda t, _: _share(F.regexp_count(t, F.lit("[A-Z]")), F.length(t)) > 0.4,
+    "symbols": lambda t, _: _share(F.regexp_count(t, F.lit(r"[#*$%&|<>{}\[\]\\^~]")), F.length(t)) > 0.03,
+    "exclamations": lambda t, _: _share(F.regexp_count(t, F.lit("!")), F.length(t)) > 0.03,
+    "letters": lambda t, _: _share(F.regexp_count(t, F.lit(r"[\p{L}]{2,}")), F.regexp_count(t, F.lit(r"\s+")) + 1) < 0.5,
+    "repeated words": lambda t, _: let(words_of(t), lambda w: _variety(w) < 0.08),
+    # a text of unknown language is taken to be in one of them
+    "common words": lambda t, lang: F.coalesce(lang.isin(*LANGUAGES), F.lit(True)) & let(
         F.split(F.lower(t), r"[^\p{L}]+"),
         lambda w: F.size(F.array_intersect(w, F.array(*map(F.lit, COMMON_WORDS)))) < 2,
     ),
@@ -54,22 +65,22 @@ def ordered_rules(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[str]:
     """The names of the rules by rejections per second, measured on about ``sample_rows`` texts."""
     total = docs.count()
     part = min(1.0, sample_rows / max(total, 1))
-    sample = docs.select("text").filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(part * (1 << 30))).cache()
+    sample = docs.select("text", "lang").filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(part * (1 << 30))).cache()
     try:
         n = max(sample.count(), 1)
         gain = {}
         for name, rule in RULES.items():
             started = time.perf_counter()
-            rejected = sample.filter(rule(F.col("text"))).count()
+            rejected = sample.filter(rule(F.col("text"), F.col("lang"))).count()
             gain[name] = (rejected + 0.5) / n / (time.perf_counter() - started)
     finally:
         sample.unpersist()
     return sorted(RULES, key=lambda name: -gain[name])
 
 
-def passes(text: Column, order: list[str]) -> Column:
+def passes(text: Column, lang: Column, order: list[str]) -> Column:
     """Whether no rule rejects the text; a rule is evaluated only if those before it passed."""
-    verdict = reduce(lambda rest, name: F.when(RULES[name](text), False).otherwise(rest), reversed(order), F.lit(True))
+    verdict = reduce(lambda rest, name: F.when(RULES[name](text, lang), False).otherwise(rest), reversed(order), F.lit(True))
     return F.coalesce(verdict, F.lit(False))
 
 
@@ -118,8 +129,8 @@ def measured(docs: DataFrame) -> DataFrame:
 def quality_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base measures of every document, whether it fails them, and whether it is kept: it passes
     the base measures and every rule of the cascade."""
-    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     found = measured(docs).withColumn("base_failed", failed)
-    kept = F.when(F.col("base_failed"), False).otherwise(passes(F.col("row.text"), ordered_rules(docs)))
+    kept = F.when(F.col("base_failed"), False).otherwise(passes(F.col("row.text"), F.col("row.lang"), ordered_rules(docs)))
     return found.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", kept.alias("kept"))
