@@ -13,10 +13,12 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from salescope.functions.parsing import is_missing, parse_amount, parse_invoice_date
 from salescope.sources.schemas import INVOICE_LINE_COLUMNS, INVOICE_UPLOADS
-from salescope.sources.storage import materialize, remove_folder, stored_table
+from salescope.sources.storage import materialize
 
 # Storage partitions of a merged ledger. All merges into one ledger must use the same number.
 LINE_BUCKETS = 64
+# Parts in which the lines of one bucket are merged.
+BUCKET_SHARES = 8
 
 
 def first_delivery(uploads: DataFrame, line_columns=INVOICE_LINE_COLUMNS) -> DataFrame:
@@ -34,10 +36,14 @@ def new_lines(candidates: DataFrame, ledger: DataFrame, line_columns=INVOICE_LIN
     return candidates.join(ledger.select(*line_columns), cond, "left_anti")
 
 
+def _slot(slots: int, line_columns=INVOICE_LINE_COLUMNS) -> Column:
+    return F.pmod(F.xxhash64(*line_columns), F.lit(slots)).cast("int")
+
+
 def line_bucket(line_columns=INVOICE_LINE_COLUMNS) -> Column:
     """Storage partition of a line: a hash of its columns. Copies of a line share a bucket, and an upload
     of few lines touches few buckets, however large the ledger is."""
-    return F.pmod(F.xxhash64(*line_columns), F.lit(LINE_BUCKETS)).cast("int")
+    return _slot(LINE_BUCKETS, line_columns)
 
 
 def _batches(spark: SparkSession, path: str) -> list[str]:
@@ -66,18 +72,24 @@ def merge_uploads(spark: SparkSession, uploads: DataFrame, ledger_path: str, bat
     (Spark prunes the others). Merging an upload again appends nothing, and re-running a
     batch replaces only its own partition, so a retried merge never doubles a line. Without
     a label the batch gets a new number, and nothing stored is rewritten.
+
+    Uploaded and stored lines are shuffled once, by bucket, and grouped and written where they are.
     """
     stored = _batches(spark, ledger_path)
     if batch is None:
         batch = str(max((int(b) for b in stored if b.isdecimal()), default=0) + 1)
-    candidates = first_delivery(uploads).withColumn("bucket", line_bucket())
+    arrived = ["Upload_ID", "Uploaded_At"]
+    lines = uploads.select(*INVOICE_LINE_COLUMNS, *arrived, F.lit(True).alias("is_new"))
     earlier = [b for b in stored if b != batch]
     if earlier:
-        candidates, folder = stored_table(candidates, "upload_lines")
-        candidates = new_lines(candidates, matching_lines(spark, ledger_path, candidates, earlier))
-    candidates.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{ledger_path}/batch={batch}")
-    if earlier:
-        remove_folder(spark, folder)
+        known = matching_lines(spark, ledger_path, uploads.select(line_bucket().alias("bucket")), earlier)
+        unread = [F.lit(None).cast(INVOICE_UPLOADS[c].dataType).alias(c) for c in arrived]
+        lines = lines.unionByName(known.select(*INVOICE_LINE_COLUMNS, *unread, F.lit(False).alias("is_new")))
+    slots = lines.withColumn("slot", _slot(LINE_BUCKETS * BUCKET_SHARES)).repartition("slot")  # each lies in one bucket
+    groups = slots.groupBy("slot", *INVOICE_LINE_COLUMNS)
+    first = groups.agg(F.min(F.struct("is_new", *arrived)).alias("first")).where("first.is_new")  # a stored line comes first
+    first = first.select(*INVOICE_LINE_COLUMNS, *[F.col(f"first.{c}").alias(c) for c in arrived], (F.col("slot") % LINE_BUCKETS).alias("bucket"))
+    first.write.mode("overwrite").partitionBy("bucket").parquet(f"{ledger_path}/batch={batch}")
 
 
 def matching_lines(spark: SparkSession, ledger_path: str, candidates: DataFrame, batches: list[str]) -> DataFrame:

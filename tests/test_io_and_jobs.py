@@ -5,6 +5,8 @@ import warnings
 from datetime import date, datetime
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
 from salescope.operators import invoicing as I
 from salescope.operators import uploads as U
@@ -12,7 +14,7 @@ from salescope.plans import jobs as J
 from salescope.plans.csv_export import EXPORT_SCHEMA, export_ledger_csv
 from salescope.plans.ledgers import invoice_ledger_from
 from salescope.sources.csv_files import read_csv_in_file_order, read_sales_csv
-from salescope.sources.schemas import INVOICE_UPLOADS
+from salescope.sources.schemas import INVOICE_LINE_COLUMNS, INVOICE_UPLOADS
 
 
 def _upload(invoice, customer, day, sku, qty, price, terms="Net30", upload=1, at=datetime(2025, 1, 1)):
@@ -87,6 +89,18 @@ def test_merge_is_idempotent(spark, scratch):
     assert len(merged) == 4 and {r.Upload_ID for r in merged} == {1}
 
 
+def test_merge_stores_nothing_aside(spark, scratch, monkeypatch):
+    """A merge into a filled ledger writes only the ledger: no copy of the upload on the way."""
+    uploads = spark.createDataFrame(ODD_LINES, INVOICE_UPLOADS)
+    path = os.path.join(scratch, "merged")
+    U.merge_uploads(spark, uploads, path)
+    written = []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, to, *a, _write=DataFrameWriter.parquet, **k: (written.append(to), _write(self, to, *a, **k)))
+    U.merge_uploads(spark, uploads.withColumn("Quantity", F.lit(77).cast("long")), path)
+    assert U.read_merged_ledger(spark, path).count() == 2 * uploads.select(*INVOICE_LINE_COLUMNS).distinct().count()
+    assert written == [f"{path}/batch=2"]
+
+
 def test_merging_again_rewrites_nothing(spark, scratch):
     uploads = spark.createDataFrame(ODD_LINES, INVOICE_UPLOADS)
     path = os.path.join(scratch, "merged")
