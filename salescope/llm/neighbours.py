@@ -21,14 +21,19 @@ from pyspark.sql import functions as F
 from salescope.llm.tables import corpus_table
 from salescope.sources.storage import materialize
 
-#: The tree is fitted on about this many vectors and so has at most FIT_ROWS / 8 leaves.
+#: The tree is fitted on about this many vectors.
 FIT_ROWS = 20_000
+#: A leaf holds at most this many vectors, or one in LEAF_SHARE where that is more. So the number of leaves, and
+#: with it what a search passes on, doesn't grow with the table.
 LEAF_ROWS = 200
+LEAF_SHARE = 32
 BRANCHES = 8
 CALIBRATION_QUERIES = 150
 RECALL = 0.98
-#: Vectors of a leaf, and queries at it, that meet in one task.
-PAGE = 4000
+#: Vectors of a leaf, and queries at it, that meet in one group.
+PAGE = 50_000
+#: Queries that are walked down the tree at a time, and cosines computed at a time.
+WALKED, COSINES = 500, 2_000_000
 
 
 @dataclass
@@ -99,6 +104,14 @@ def _best(queries: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np
     return query, row, np.einsum("ij,ij->i", a[query], b[row])
 
 
+def fitted(sample: pa.Array, total: int) -> Tree:
+    """The tree of an index of ``total`` vectors, grown over a sample of them."""
+    tree = Tree()
+    points = _unit(_matrix(sample)) if len(sample) else np.zeros((0, 1))
+    tree.grow(points, max(8.0, len(points) * max(LEAF_ROWS / max(total, 1), 1 / LEAF_SHARE)), np.random.default_rng(3))
+    return tree
+
+
 def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """``id`` and ``vector`` of the vectors that take part: with an id, no null or non-finite part,
     not all zero, and of the most frequent dimension."""
@@ -125,9 +138,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 5, id_column: str = "vec_id",
     total = entries.count()
     part = F.pmod(F.xxhash64("name"), F.lit(1 << 30)) < int(min(1.0, FIT_ROWS / max(total, 1)) * (1 << 30))
     sample = entries.filter(part).select("vector").toArrow().combine_chunks().column("vector").combine_chunks()
-    tree = Tree()
-    points = _unit(_matrix(sample)) if len(sample) else np.zeros((0, 1))
-    tree.grow(points, max(8.0, LEAF_ROWS * len(points) / max(total, 1)), np.random.default_rng(3))
+    tree = fitted(sample, total)
     shared = spark.sparkContext.broadcast(tree)
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,25 +153,32 @@ def nearest(vectors: DataFrame, is_query, k: int = 5, id_column: str = "vec_id",
     for row in index.groupBy("leaf").count().collect():  # one row per leaf of the bounded tree
         sizes[row.leaf] = -(-row["count"] // PAGE)
 
+    parts = -(-index.filter("asked").count() // PAGE) or 1
+
     def walked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            found = [(i, leaf, page) for i, point in enumerate(_unit(_matrix(batch.column("vector")))) for leaf, _ in zip(shared.value.leaves(point), range(visits)) for page in range(sizes[leaf])]
-            row, leaf, page = (pa.array(x, pa.int64()) for x in zip(*found))
-            yield pa.RecordBatch.from_arrays([leaf, page, batch.column("name").take(row), batch.column("vector").take(row)], ["leaf", "page", "name", "vector"])
+            for start in range(0, batch.num_rows, WALKED):
+                few = batch.slice(start, WALKED)
+                found = [(i, leaf, page) for i, point in enumerate(_unit(_matrix(few.column("vector")))) for leaf, _ in zip(shared.value.leaves(point), range(visits)) for page in range(sizes[leaf])]
+                row, leaf, page = (pa.array(x, pa.int64()) for x in zip(*found))
+                yield pa.RecordBatch.from_arrays([leaf, page, *(few.column(c).take(row) for c in ("part", "name", "vector"))], ["leaf", "page", "part", "name", "vector"])
 
     def compared(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         found = [pd.DataFrame({"name": [], "ids": [], "score": []}).astype({"name": object, "ids": object})]
-        for start in range(0, len(queries) if len(rows) else 0, 500):
-            part = queries.iloc[start : start + 500]
-            query, row, score = _best(np.stack(part.vector), np.stack(rows.vector), k + 1)
-            found.append(pd.DataFrame({"name": part.name.to_numpy()[query], "ids": rows.ids.to_numpy()[row], "score": score}))
+        step = max(1, COSINES // max(len(rows), 1))
+        vectors = np.stack(rows.vector) if len(rows) and len(queries) else None
+        for start in range(0, len(queries) if len(rows) else 0, step):
+            few = queries.iloc[start : start + step]
+            query, row, score = _best(np.stack(few.vector), vectors, k + 1)
+            found.append(pd.DataFrame({"name": few.name.to_numpy()[query], "ids": rows.ids.to_numpy()[row], "score": score}))
         return pd.concat(found[1:]) if found[1:] else found[0]
 
-    queries = index.filter("asked").select("name", "vector").mapInArrow(walked, "leaf long, page long, name string, vector array<double>")
+    key = ["leaf", "page", "part"]
+    part = F.pmod(F.xxhash64("name", F.lit("part")), F.lit(parts)).alias("part")
+    queries = index.filter("asked").select(part, "name", "vector").mapInArrow(walked, "leaf long, page long, part long, name string, vector array<double>")
     pages = index.withColumn("page", F.pmod(F.xxhash64("name", F.lit("page")), F.element_at(F.array(*[F.lit(int(n)) for n in sizes]), F.col("leaf").cast("int") + 1)) if sizes.max() > 1 else F.lit(0).cast("long"))
-    scored = queries.groupBy("leaf", "page").cogroup(pages.select("leaf", "page", "vector", "ids").groupBy("leaf", "page")).applyInPandas(compared, "name string, ids array<long>, score double")
+    pages = pages.select("leaf", "page", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"), "vector", "ids")
+    scored = queries.groupBy(*key).cogroup(pages.groupBy(*key)).applyInPandas(compared, "name string, ids array<long>, score double")
     by_score = Window.partitionBy("name").orderBy(F.desc("score"), F.col("ids")[0])
     near = scored.withColumn("place", F.row_number().over(by_score)).filter(F.col("place") <= k + 1)
     pairs = asked.join(near.select("name", "score", F.explode("ids").alias("vec_id")), "name").filter("vec_id != query_id")

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +47,17 @@ def test_neighbours_equal_all_pairs(spark):
     assert len(found) == len(best) and len(found & best) >= 0.9 * len(best)
 
 
+def test_leaves_do_not_grow_with_the_table():
+    vectors = np.random.default_rng(9).normal(size=(20_000, 8))
+    leaves = [sum(not below for below in neighbours.fitted(pa.array(list(vectors[:n])), total).children) for n, total in ((10_000, 10_000), (20_000, 10**7))]
+    assert 16 < leaves[1] < 1.5 * leaves[0]
+
+
+def test_neighbours_on_several_pages(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "PAGE", 20)
+    test_neighbours_equal_all_pairs(spark)
+
+
 def test_source_targets_equal_sharing_step_by_step(spark):
     sizes = {"a": 10, "b": 5000, "c": 300, "d": 40, "e": 9000, "f": 1, None: 700}
     weights = dict(zip(sizes, (5, 2, 1, 5, 2, 1, 5)))
