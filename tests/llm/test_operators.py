@@ -85,6 +85,18 @@ def test_passages_with_a_changed_word(spark):
     assert len({r.doc_id for r in found}) >= 98 and all(r.first_doc_id == r.doc_id - 1 for r in found)
 
 
+def test_passages_with_four_changed_words(spark):
+    rng = np.random.default_rng(9)
+    text = lambda n: [f"w{i}" for i in rng.integers(0, 10**6, n)]
+    rows = []
+    for i in range(0, 200, 2):
+        passage = text(60)
+        changed = ["changed" if k in (22, 28, 34, 39) else word for k, word in enumerate(passage)]
+        rows += [(i, " ".join(text(40) + passage + text(30))), (i + 1, " ".join(text(11) + changed + text(60)))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).filter("removed").collect()
+    assert len({r.doc_id for r in found}) >= 90 and all(r.first_doc_id == r.doc_id - 1 for r in found)
+
+
 def test_passages_that_differ_from_the_first_with_their_line(spark):
     rng = np.random.default_rng(7)
     text = lambda n: " ".join(f"w{i}" for i in rng.integers(0, 10**6, n))
