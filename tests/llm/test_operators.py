@@ -4,6 +4,7 @@ import re
 from datetime import date, datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -97,6 +98,24 @@ def test_passages_with_four_changed_words(spark):
     assert len({r.doc_id for r in found}) >= 90 and all(r.first_doc_id == r.doc_id - 1 for r in found)
 
 
+def test_near_paragraphs_at_edges_and_between_changes(spark):
+    """Nearly all paragraphs are found that comparing every pair finds."""
+    rng = np.random.default_rng(10)
+    text = lambda n: [f"w{i}" for i in rng.integers(0, 10**6, n)]
+    rows = []
+    for i in range(0, 120, 2):
+        passage = text(80)
+        changed = ["changed" if k in (19, 40, 61) else word for k, word in enumerate(passage)]
+        rows += [(i, " ".join(text(40) + passage + text(30))), (i + 1, " ".join(text(11) + changed + text(60)))]
+    every = next(passages._paragraphs(pa.RecordBatch.from_pylist([{"doc_id": i, "text": t} for i, t in rows])))
+    a, b = np.nonzero(every.row[:, None] + 1 == np.where(every.row % 2, every.row, -1))
+    windows = every.windows()
+    near = passages._edit_distances(windows[a], windows[b], passages.MOST_CHANGES) <= passages.MOST_CHANGES
+    expected = {(int(every.row[k]), int(every.start[k])) for k in np.concatenate([a[near], b[near]])}
+    found = {(r.doc_id, r.start) for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(expected) > 500 and len(expected - found) <= len(expected) // 30, (len(expected), len(expected - found))
+
+
 def test_passages_that_differ_from_the_first_with_their_line(spark):
     rng = np.random.default_rng(7)
     text = lambda n: " ".join(f"w{i}" for i in rng.integers(0, 10**6, n))
